@@ -62,3 +62,27 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+
+
+def global_running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
+                        prefix: str = "cum_") -> DataFrame:
+    """Running sums of ``cols`` over a total order, without a global window.
+
+    Rows are range-partitioned and sorted by ``order``; each partition's
+    running sums are offset by the totals of the partitions before it (one
+    row per partition, broadcast).
+    """
+    from sparklens.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    sorted_df = (df.orderBy(*order)
+                 .withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
+    tot = sorted_df.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    out = sorted_df.join(F.broadcast(offs), "_pid")
+    out = out.withColumns({f"{prefix}{c}": F.col(f"_o_{c}") + F.sum(c).over(within) for c in cols})
+    return out.drop("_pid", "_mid", *[f"_o_{c}" for c in cols])
