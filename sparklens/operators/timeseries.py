@@ -82,6 +82,11 @@ def weekly_totals(df: DataFrame, by: Sequence[str], ts: str, value: str, name: s
     """
     wk = (df.withColumn("week_end", week_ending_sunday(F.col(ts)))
           .groupBy(*by, "week_end").agg(F.coalesce(F.sum(value), F.lit(0)).alias(name)))
+    return fill_weeks(wk, by, name)
+
+
+def fill_weeks(wk: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Insert every missing week between a series' first and last week as 0."""
     w = _w(by, "week_end")
     nxt = F.lead("week_end").over(w)
     ex = wk.select(*by, "week_end", name, nxt.alias("_next"))

@@ -55,18 +55,19 @@ class KeyedStore:
         df = self.spark.read.parquet(f"{self.path}/v={v:09d}")
         return df if with_order else df.drop(ORDER_COL)
 
-    def merge(self, updates: DataFrame, order: Column, version: int | None = None) -> int:
+    def merge(self, updates: DataFrame, order: Column | None, version: int | None = None) -> int:
         """Merge ``updates`` (ordered by ``order``) and write version ``version``.
 
         Without a version number the next free one is used. Merging a version
-        that already exists is a no-op, which makes replays safe.
+        that already exists is a no-op, which makes replays safe. With
+        ``order=None`` the updates already carry the ``_order`` column.
         """
         cur = self.current()
         if version is None:
             version = (cur or 0) + 1
         if cur is not None and version <= cur:
             return cur
-        new = updates.withColumn(ORDER_COL, order)
+        new = updates if order is None else updates.withColumn(ORDER_COL, order)
         old = self.read(with_order=True)
         both = new if old is None else old.unionByName(new, allowMissingColumns=True)
         cols = [c for c in both.columns if c not in self.key]
