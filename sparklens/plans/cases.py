@@ -382,3 +382,52 @@ ph AS (SELECT *, avg(v - trend) OVER (PARTITION BY state, i % 7) AS pm FROM tr),
 ph2 AS (SELECT *, avg(CASE WHEN i < 7 THEN pm END) OVER (PARTITION BY state) AS pmm FROM ph)
 SELECT state, date, v AS value, trend, pm - pmm AS seasonal, v - trend - (pm - pmm) AS residual FROM ph2
 """
+
+
+# ---------------------------------------------------------------- forecasting
+
+def cases_adf_test(spark: SparkSession, root: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of each state's smoothed 2022 series."""
+    from sparklens.operators.forecast import adf_by_series
+
+    return adf_by_series(model_series(spark, root), KEY, "date", "smoothed")
+
+
+def _split_series(spark: SparkSession, root: str, train: float = 0.7) -> DataFrame:
+    return ts.time_split(model_series(spark, root), KEY, "date", train)
+
+
+def cases_auto_arima(spark: SparkSession, root: str) -> DataFrame:
+    """Stepwise AIC choice of a non-seasonal ARIMA order on each state's training days."""
+    from sparklens.operators.forecast import auto_arima_by_series
+
+    train = _split_series(spark, root).where(F.col("split") == "train")
+    return auto_arima_by_series(train, KEY, "date", "smoothed")
+
+
+def cases_arima_forecast(spark: SparkSession, root: str, order: tuple[int, int, int] = (1, 1, 1)) -> DataFrame:
+    """A given ARIMA order fitted per state on training days, test days forecast."""
+    from sparklens.operators.forecast import arima_forecast_by_series
+
+    return arima_forecast_by_series(_split_series(spark, root), KEY, "date", "smoothed", "split", order)
+
+
+def case_forecast(spark: SparkSession, root: str, target: float = 0.15) -> DataFrame:
+    """The forecasting recipe per state, judged by RMSE against 15% of the test mean.
+
+    Fill, smooth, split 70/30 in time, choose the order by stepwise search,
+    forecast the test span; one row per state with the order and the errors.
+    """
+    from sparklens.operators.forecast import arima_forecast_by_series
+
+    fc = arima_forecast_by_series(_split_series(spark, root), KEY, "date", "smoothed", "split", None).cache()
+    coefs = (fc.where(F.col("kind") == "coef").groupBy("state")
+             .agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in ("p", "d", "q", "aic")]))
+    err = F.col("actual") - F.col("value")
+    errs = fc.where(F.col("kind") == "forecast").groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
+        F.avg("actual").alias("mean_actual"))
+    out = coefs.join(errs, "state")
+    return out.select("state", F.col("p").cast("int"), F.col("d").cast("int"), F.col("q").cast("int"), "aic",
+                      "n_test", "mse", F.sqrt("mse").alias("rmse"), "mae", "mean_actual",
+                      (F.sqrt("mse") < target * F.col("mean_actual")).alias("passes"))
