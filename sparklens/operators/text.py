@@ -24,11 +24,17 @@ def _lit_array(words: Sequence[str]) -> Column:
 
 
 def clean_text(col: Column, stopwords: Sequence[str] = T.ENGLISH_STOP_WORDS) -> Column:
-    """Lower-case; non a-z to space; drop stop words; collapse spaces; trim."""
-    words = F.split(F.regexp_replace(F.lower(col), "[^a-z]", " "), " ")
-    stop = _lit_array(stopwords)
-    kept = F.filter(words, lambda w: (w != "") & ~F.array_contains(stop, w))
-    return F.array_join(kept, " ")
+    """Lower-case; non a-z to space; drop stop words; collapse spaces; trim.
+
+    After the first step the text holds only a-z and spaces, so removing
+    whole words with one word-boundary regex equals filtering the tokens;
+    all three replacements run in generated code.
+    """
+    letters = F.regexp_replace(F.lower(col), "[^a-z]", " ")
+    if stopwords:
+        pattern = "\\b(?:" + "|".join(sorted(set(stopwords), key=lambda w: (-len(w), w))) + ")\\b"
+        letters = F.regexp_replace(letters, pattern, " ")
+    return F.trim(F.regexp_replace(letters, " +", " "))
 
 
 def strip_special(col: Column) -> Column:
@@ -40,8 +46,8 @@ def tokens(col: Column, pattern: str = T.WORD_TOKEN, stopwords: Sequence[str] |
     """Regex tokens of the lower-cased text, optionally without stop words."""
     toks = F.regexp_extract_all(F.lower(col), F.lit(pattern), 0)
     if stopwords:
-        stop = _lit_array(stopwords)
-        toks = F.filter(toks, lambda w: ~F.array_contains(stop, w))
+        stop = list(stopwords)
+        toks = F.filter(toks, lambda w: ~w.isin(stop))
     return toks
 
 
@@ -122,8 +128,8 @@ def stem_documents(df: DataFrame, id_col: str, text: Column,
     the corpus), then words are joined back and regrouped in order.
     """
     words = F.split(F.lower(F.regexp_replace(text, "[^a-zA-Z]", " ")), "\\s+")
-    stop = _lit_array(stopwords)
-    words = F.filter(words, lambda w: (w != "") & ~F.array_contains(stop, w))
+    stop = list(stopwords)
+    words = F.filter(words, lambda w: (w != "") & ~w.isin(stop))
     ex = df.select(F.col(id_col), F.posexplode(words).alias("pos", "word"))
     vocab = ex.select("word").distinct()
     stems = vocab.select("word", _stem_udf(F.col("word")).alias("stem"))
@@ -135,66 +141,78 @@ def stem_documents(df: DataFrame, id_col: str, text: Column,
     return out.withColumn("stemmed", F.array_join("stems", " "))
 
 
-def sentiment_score(col: Column) -> Column:
-    """Rule-based compound sentiment in [-1, 1], entirely as column expressions.
+def sentiment_scores(df: DataFrame, id_col: str, text: str) -> DataFrame:
+    """Rule-based compound sentiment in [-1, 1] per document.
 
-    Word valences come from a literal lexicon map; a negation among the three
+    Tokens are exploded with their three predecessors (shifted copies of the
+    token array, zipped), joined to the small fixed lexicon (broadcast), and
+    summed per document with partial aggregation. A negation among the three
     preceding words flips and damps a valence, boosters and dampeners shift
-    it, capitalised words are emphasised, words before 'but' weigh half and
-    after it one and a half, and exclamation marks add emphasis. The sum s
-    is normalised as s / sqrt(s^2 + 15).
+    it, capitalised words are emphasised in mixed-case text, words before the
+    first 'but' weigh half and after it one and a half, and exclamation
+    marks add emphasis. The sum s is normalised as s / sqrt(s^2 + 15).
+    Documents without lexicon words score 0.
     """
-    lex = F.create_map(*[x for k, v in T.SENTIMENT_LEXICON.items() for x in (F.lit(k), F.lit(v))])
-    boost = F.create_map(*[x for k, v in T.BOOSTERS.items() for x in (F.lit(k), F.lit(float(v)))])
-    neg = _lit_array(T.NEGATIONS)
-    toks = F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit("[A-Za-z][A-Za-z']*"), 0)
-    low = F.transform(toks, lambda t: F.lower(t))
-    n_caps = F.size(F.filter(toks, lambda t: (F.length(t) > 1) & (t == F.upper(t))))
-    mixed = n_caps < F.size(toks)
-    but = F.array_position(low, "but")
-
-    def valence(t, i):
-        base = F.coalesce(F.element_at(lex, F.get(low, i)), F.lit(0.0))
-        sign = F.signum(base)
-        caps = F.when(mixed & (F.length(t) > 1) & (t == F.upper(t)), sign * T.CAPS_STEP).otherwise(0.0)
-        shift = F.lit(0.0)
-        negated = F.lit(False)
-        for back, decay in ((1, 1.0), (2, 0.95), (3, 0.9)):
-            prev = F.get(low, i - back)
-            shift = shift + F.coalesce(F.element_at(boost, prev), F.lit(0.0)) * T.BOOST_STEP * decay * sign
-            negated = negated | F.coalesce(F.array_contains(neg, prev), F.lit(False))
-        v = base + caps + shift
-        v = F.when(negated, v * T.NEGATION_SCALE).otherwise(v)
-        v = F.when(base == 0, F.lit(0.0)).otherwise(v)
-        weight = F.when(but == 0, 1.0).when(i + 1 < but, 0.5).when(i + 1 > but, 1.5).otherwise(1.0)
-        return v * weight
-
-    vals = F.transform(toks, valence)
-    s = F.aggregate(vals, F.lit(0.0), lambda a, x: a + x)
-    bangs = F.least(F.length(F.coalesce(col, F.lit(""))) - F.length(F.regexp_replace(F.coalesce(col, F.lit("")), "!", "")),
-                    F.lit(4))
+    spark = df.sparkSession
+    lex = spark.createDataFrame(list(T.SENTIMENT_LEXICON.items()), "word string, base double")
+    boost = spark.createDataFrame([(k, float(v)) for k, v in T.BOOSTERS.items()], "word string, dir double")
+    t = F.coalesce(F.col(text), F.lit(""))
+    toks = F.regexp_extract_all(t, F.lit("[A-Za-z][A-Za-z']*"), 0)
+    docs = df.select(F.col(id_col), toks.alias("_t"), (t != F.upper(t)).alias("_mixed"),
+                     (F.length(t) - F.length(F.regexp_replace(t, "!", ""))).alias("_bangs"))
+    low = F.transform("_t", lambda x: F.lower(x))
+    docs = docs.withColumn("_low", low).withColumn("_but", F.array_position("_low", "but"))
+    pad = lambda k: F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), k), F.col("_low")), 1, F.size("_low"))
+    zipped = F.arrays_zip(F.col("_t").alias("tok"), F.col("_low").alias("w"), pad(1).alias("p1"), pad(2).alias("p2"),
+                          pad(3).alias("p3"), F.sequence(F.lit(1), F.greatest(F.size("_low"), F.lit(1))).alias("pos"))
+    ex = docs.select(id_col, "_mixed", "_but", F.explode(zipped).alias("z")).select(id_col, "_mixed", "_but", "z.*")
+    hits = ex.join(F.broadcast(lex), F.col("w") == lex.word).drop("word")
+    for k, decay in ((1, 1.0), (2, 0.95), (3, 0.9)):
+        b = boost.select(F.col("word").alias(f"_bw{k}"), F.col("dir").alias(f"_b{k}"))
+        hits = hits.join(F.broadcast(b), F.col(f"p{k}") == F.col(f"_bw{k}"), "left").drop(f"_bw{k}")
+    sign = F.signum("base")
+    caps = F.when(F.col("_mixed") & (F.length("tok") > 1) & (F.col("tok") == F.upper("tok")), sign * T.CAPS_STEP)
+    shift = sum((F.coalesce(F.col(f"_b{k}"), F.lit(0.0)) * T.BOOST_STEP * d * sign
+                 for k, d in ((1, 1.0), (2, 0.95), (3, 0.9))), F.lit(0.0))
+    negs = list(T.NEGATIONS)
+    negated = F.coalesce(F.col("p1").isin(negs), F.lit(False)) | F.coalesce(F.col("p2").isin(negs), F.lit(False)) | \
+        F.coalesce(F.col("p3").isin(negs), F.lit(False))
+    v = F.col("base") + F.coalesce(caps, F.lit(0.0)) + shift
+    v = F.when(negated, v * T.NEGATION_SCALE).otherwise(v)
+    weight = (F.when(F.col("_but") == 0, 1.0).when(F.col("pos") < F.col("_but"), 0.5)
+              .when(F.col("pos") > F.col("_but"), 1.5).otherwise(1.0))
+    sums = hits.groupBy(id_col).agg(F.sum(v * weight).alias("_s"))
+    out = df.select(F.col(id_col), F.coalesce(F.col(text), F.lit("")).alias("_txt")).join(sums, id_col, "left")
+    bangs = F.least(F.length("_txt") - F.length(F.regexp_replace("_txt", "!", "")), F.lit(4))
+    s = F.coalesce(F.col("_s"), F.lit(0.0))
     s = s + F.signum(s) * bangs * T.EXCLAMATION_STEP
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + T.NORMALISER_ALPHA)))
+    score = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + T.NORMALISER_ALPHA)))
+    return out.select(id_col, score.alias("sentiment"))
 
 
 def sentiment_label(score: Column, cut: float = 0.05) -> Column:
     return F.when(score >= cut, "Positive").when(score <= -cut, "Negative").otherwise("Neutral")
 
 
-def hashed_embedding(col: Column, dim: int = 64, seed: int = 42) -> Column:
+def hashed_embeddings(df: DataFrame, id_col: str, text: str, dim: int = 64, seed: int = 42) -> DataFrame:
     """A deterministic bag-of-hashed-words encoder: mean-pooled, L2-normalised.
 
-    Each token hashes to a bucket and a sign; the pooled vector is the mean
-    over tokens (divisor clamped at 1e-9), then scaled to unit length.
+    Each token hashes to one of ``dim`` buckets and a sign; bucket sums are a
+    grouped aggregate over exploded tokens. The pooled vector is the mean over
+    tokens (divisor clamped at 1e-9), then scaled to unit length.
     """
-    toks = F.regexp_extract_all(F.lower(F.coalesce(col, F.lit(""))), F.lit(T.WORD_TOKEN), 0)
-    hashes = F.transform(toks, lambda t: F.xxhash64(F.lit(seed), t))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda j: F.aggregate(
-        hashes, F.lit(0.0), lambda a, h: a + F.when(F.pmod(h, F.lit(dim)) == j,
-                                                     F.when(F.pmod(F.shiftright(h, 32), F.lit(2)) == 0, 1.0).otherwise(-1.0))
-        .otherwise(0.0)))
-    pooled = F.transform(vec, lambda v: v / F.greatest(F.size(toks).cast("double"), F.lit(1e-9)))
-    return l2_normalize(pooled)
+    toks = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(T.WORD_TOKEN), 0)
+    ex = df.select(F.col(id_col), F.explode(toks).alias("_t")).withColumn("_h", F.xxhash64(F.lit(seed), F.col("_t")))
+    ex = ex.select(id_col, F.pmod("_h", F.lit(dim)).cast("int").alias("_b"),
+                   F.when(F.pmod(F.shiftright("_h", 32), F.lit(2)) == 0, 1.0).otherwise(-1.0).alias("_sgn"))
+    sums = ex.groupBy(id_col, "_b").agg(F.sum("_sgn").alias("_v"), F.count(F.lit(1)).alias("_c"))
+    per = sums.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("_b", "_v"))).alias("_m"),
+                                   F.sum("_c").alias("_n"))
+    vec = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
+                      lambda j: F.coalesce(F.element_at(F.col("_m"), j), F.lit(0.0)) / F.greatest(F.col("_n").cast("double"), F.lit(1e-9)))
+    out = df.select(F.col(id_col)).join(per, id_col, "left")
+    vec = F.when(F.col("_m").isNull(), F.array_repeat(F.lit(0.0), dim)).otherwise(vec)
+    return out.select(id_col, l2_normalize(vec).alias("embedding"))
 
 
 def l2_normalize(vec: Column) -> Column:

@@ -56,9 +56,11 @@ def test_authors_within_tolerance(spark, root):
 
 def test_sentiment_direction(spark):
     # made-up review sentences
-    rows = [("This is great, I love it!",), ("This is not good at all",), ("terrible and awful",),
-            ("It is a table",), ("GREAT but the ending was bad",)]
-    s = [r[0] for r in spark.createDataFrame(rows, "t string").select(X.sentiment_score(F.col("t"))).collect()]
+    rows = [(0, "This is great, I love it!"), (1, "This is not good at all"), (2, "terrible and awful"),
+            (3, "It is a table"), (4, "GREAT but the ending was bad"), (5, None)]
+    got = X.sentiment_scores(spark.createDataFrame(rows, "i int, t string"), "i", "t").collect()
+    s = [r["sentiment"] for r in sorted(got, key=lambda r: r["i"])]
+    assert s[5] == 0.0
     assert s[0] > 0.5 and s[1] < 0 and s[2] < -0.5 and s[3] == 0.0
     assert all(-1 <= v <= 1 for v in s)
 
