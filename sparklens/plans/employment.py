@@ -124,6 +124,18 @@ def employment_clean_summary(spark: SparkSession, root: str) -> DataFrame:
         F.avg("Hours_Worked_Per_Week").alias("Avg_Hours"))
 
 
+def employment_type_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Employment_Type counts of the merged rows and of the cleaned rows, missing included."""
+    merged = align_jobs_survey(spark, root).cache()
+    both = (merged.select(F.lit("merged").alias("stage"), "Employment_Type")
+            .unionByName(complete_rows(merged).select(F.lit("cleaned").alias("stage"), "Employment_Type")))
+    counts = both.groupBy("stage", "Employment_Type").agg(F.count(F.lit(1)).alias("count"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("stage")
+    return counts.withColumn("percent", 100.0 * F.col("count") / F.sum("count").over(w))
+
+
 def write_clean_recipe(spark: SparkSession, root: str, out: str) -> dict:
     """Run the cleaning recipe and write its tables under ``out``.
 
@@ -317,6 +329,13 @@ SELECT 'removed', 'rows', (SELECT count(*) FROM merged) - (SELECT count(*) FROM
        NULL, NULL, NULL, NULL
 """
 
+EMPLOYMENT_TYPE_FREQUENCY_SQL = f"""
+WITH {_ALIGN_CTE},
+s AS (SELECT 'merged' AS stage, Employment_Type FROM merged UNION ALL SELECT 'cleaned', Employment_Type FROM cleaned)
+SELECT stage, Employment_Type, count(*) AS count, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY stage) AS percent
+FROM s GROUP BY stage, Employment_Type
+"""
+
 JOB_TABLE_PROFILE_SQL = """
 SELECT position, "column", type, non_null, rows FROM (
   SELECT 1 AS position, 'job_ID' AS "column", 'double' AS type, count(job_ID) AS non_null, count(*) AS rows FROM jobs

@@ -14,6 +14,7 @@ ORACLES = [
     (E.employment_class_means, E.EMPLOYMENT_CLASS_MEANS_SQL),
     (E.wellbeing_status_frequency, E.WELLBEING_STATUS_FREQUENCY_SQL),
     (E.job_frequency_tables, E.JOB_FREQUENCY_TABLES_SQL),
+    (E.employment_type_frequency, E.EMPLOYMENT_TYPE_FREQUENCY_SQL),
 ]
 
 
