@@ -33,18 +33,26 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Linearly interpolated quantiles at position (n - 1) p, per group.
 
-    Returns one row per group with ``n`` and one column per name.
-    Null values are ignored.
+    Returns one row per group with ``n`` and one column per name. Null
+    values are ignored. Ranks come from running counts over a range
+    partitioned sort of the distinct (group, value) pairs, so even a group
+    holding most of the rows is spread over many tasks.
     """
+    from sparklens.operators.relational import global_running_sums
+
     by = list(by)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*by).orderBy(value)
-    wall = Window.partitionBy(*by)
-    ranked = (counts
-              .withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-              .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-              .withColumn("_n", F.sum("_c").over(wall)))
+    cum = global_running_sums(counts, [*[F.col(b).asc_nulls_first() for b in by], F.col(value)], ["_c"])
+    grp = cum.groupBy(*by).agg(F.min(F.col("cum__c") - F.col("_c")).alias("_off"), F.sum("_c").alias("_n"))
+    if by:
+        grp = grp.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_off", "_n")
+        cond = [F.col(b).eqNullSafe(F.col(f"_k{i}")) for i, b in enumerate(by)]
+        ranked = cum.join(grp, cond).drop(*[f"_k{i}" for i in range(len(by))])
+    else:
+        ranked = cum.join(F.broadcast(grp), F.lit(True))
+    ranked = (ranked.withColumn("_hi", F.col("cum__c") - F.col("_off") - 1)
+              .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
     aggs = [F.first("_n").alias("n")]
     for p, nm in zip(probs, names):
         pos = (F.col("_n") - 1) * F.lit(float(p))
