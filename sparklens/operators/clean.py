@@ -176,3 +176,28 @@ def standardize_long(long: DataFrame, id_col: str, fit: DataFrame | None = None,
     sd = F.when((F.col("_sd") == 0) | F.col("_sd").isNull(), F.lit(1.0)).otherwise(F.col("_sd"))
     return (long.join(stats, feature)
             .select(id_col, feature, ((F.col(value) - F.col("_mu")) / sd).alias("z")))
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Keep rows whose listed values are all present: non-null, non-NaN numbers
+    and non-blank texts (default: every column)."""
+    cols = list(cols or df.columns)
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in cols:
+        if types[c] == "string":
+            cond = cond & ~is_blank(q(c))
+        elif types[c] in ("double", "float"):
+            cond = cond & q(c).isNotNull() & ~F.isnan(q(c))
+        else:
+            cond = cond & q(c).isNotNull()
+    return df.where(cond)
+
+
+def dedup_first(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Keep the first row per key by ``order`` (a grouped min_by, partial-aggregated)."""
+    keys = list(keys)
+    cols = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[q(c) for c in cols])
+    return (df.groupBy(*keys).agg(F.min_by(packed, order).alias("_v"))
+            .select(*keys, *[F.col("_v").getField(c).alias(c) for c in cols]))

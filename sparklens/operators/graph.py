@@ -109,21 +109,22 @@ def nearest_target(cells: DataFrame, targets: DataFrame, block: int = 8) -> Data
                        F.col("b.distance").alias("distance"))
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_000,
-                   checkpoint_every: int = 1) -> DataFrame:
+def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Cheapest directed paths from every source to every reachable node.
 
     Frontier relaxation: each round extends only the nodes whose cost fell in
     the previous round by one edge, keeps the cheapest candidate per
     (grid, source, node) as min(struct(cost, path)), and stops when no cost
-    falls. Weights must be positive. Lineage is cut with checkpoints.
+    falls. Weights must be positive. Both the frontier and the table of best
+    costs are checkpointed to the shared checkpoint folder every round, so
+    the lineage (and the plan) stays one round deep.
     """
     checkpoint_dir(edges.sparkSession)
     e = edges.select("grid_id", F.col("src").alias("node"), "dst", "weight").cache()
     best = sources.select("grid_id", "source", F.col("source").alias("node"), F.lit(0.0).alias("cost"),
                           F.array(F.col("source")).alias("path")).checkpoint(eager=True)
     frontier = best
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         cand = (frontier.join(e, ["grid_id", "node"])
                 .select("grid_id", "source", F.col("dst").alias("node"),
                         (F.col("cost") + F.col("weight")).alias("cost"),
@@ -137,8 +138,6 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_0
         if improved.isEmpty():
             return best
         best = (best.join(improved.select("grid_id", "source", "node"), ["grid_id", "source", "node"], "left_anti")
-                .unionByName(improved))
-        if (i + 1) % checkpoint_every == 0:
-            best = best.checkpoint(eager=True)
+                .unionByName(improved)).checkpoint(eager=True)
         frontier = improved
     raise RuntimeError("shortest paths did not converge")

@@ -262,3 +262,24 @@ def class_tfidf(assign: DataFrame, topic: str, toks: Column, top_n: int = 10) ->
     win = Window.partitionBy(topic).orderBy(F.col("weight").desc(), F.col("term"))
     return (w.withColumn("rank", F.row_number().over(win).cast("int")).where(F.col("rank") <= top_n)
             .select(topic, "rank", "term", "weight"))
+
+
+def mean_pool(vectors: Column, mask: Column, dim: int) -> Column:
+    """Masked mean of per-token vectors, the divisor clamped at 1e-9.
+
+    ``vectors`` is array<array<double>> (one vector per token) and ``mask``
+    array<int> (1 for real tokens, 0 for padding).
+    """
+    zero = F.array_repeat(F.lit(0.0), dim)
+    pairs = F.arrays_zip(vectors.alias("v"), mask.alias("m"))
+    total = F.aggregate(pairs, zero, lambda acc, x: F.zip_with(acc, x["v"], lambda a, b: a + b * x["m"]))
+    count = F.aggregate(mask, F.lit(0.0), lambda a, m: a + m)
+    return F.transform(total, lambda t: t / F.greatest(count, F.lit(1e-9)))
+
+
+def vector_to_json(vec: Column) -> Column:
+    return F.to_json(vec)
+
+
+def vector_from_json(text: Column) -> Column:
+    return F.from_json(text, "array<double>")

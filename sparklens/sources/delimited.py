@@ -62,3 +62,11 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, widths: Mappi
 def write_csv(df: DataFrame, path: str) -> None:
     """Write with a header, replacing what is at ``path``."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a result as Parquet, optionally partitioned for later pruning."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)

@@ -89,3 +89,12 @@ def test_store_upsert_is_idempotent(spark, tmp_path):
     store.merge(b, F.col("o"), 2)
     got = sorted((r.k, r.v) for r in store.read().collect())
     assert got == [(1, "c"), (2, "b"), (3, "d")]
+
+
+def test_mean_pool_and_json_round_trip(spark):
+    df = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0], [100.0, 100.0]], [1, 1, 0]), ([[5.0, 5.0]], [0])],
+                               "v array<array<double>>, m array<int>")
+    pooled = [r[0] for r in df.select(X.mean_pool(F.col("v"), F.col("m"), 2)).collect()]
+    assert pooled[0] == [2.0, 3.0] and pooled[1] == [0.0, 0.0]
+    back = df.select(X.vector_from_json(X.vector_to_json(X.l2_normalize(X.mean_pool(F.col("v"), F.col("m"), 2))))).collect()
+    assert back[0][0] == pytest.approx([2 / 13 ** 0.5, 3 / 13 ** 0.5])
