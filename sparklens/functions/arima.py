@@ -114,14 +114,30 @@ def choose_d(x: np.ndarray, max_d: int = 2) -> int:
 
 
 def _residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Conditional residuals e_t = w_t - c - sum phi_i w_{t-i} - sum theta_j e_{t-j}.
+
+    The autoregressive part is one vectorised product; only the moving-average
+    recursion runs as a scalar loop (plain floats, which are faster than
+    NumPy element access).
+    """
     p, q = len(phi), len(theta)
-    e = np.zeros(len(w))
-    start = p
-    for t in range(start, len(w)):
-        ar = phi @ w[t - p:t][::-1] if p else 0.0
-        ma = sum(theta[j] * e[t - j - 1] for j in range(q) if t - j - 1 >= start)
-        e[t] = w[t] - c - ar - ma
-    return e[start:]
+    n = len(w)
+    base = w[p:] - c
+    for i in range(p):
+        base = base - phi[i] * w[p - 1 - i:n - 1 - i]
+    if q == 0:
+        return base
+    th = [float(t) for t in theta]
+    b = base.tolist()
+    e = [0.0] * len(b)
+    for t in range(len(b)):
+        v = b[t]
+        for j in range(min(q, t)):
+            v -= th[j] * e[t - j - 1]
+        if not -1e150 < v < 1e150:
+            return np.full(len(b), np.inf)
+        e[t] = v
+    return np.asarray(e)
 
 
 def fit_arma(w: np.ndarray, p: int, q: int, const: bool, iters: int = 15) -> dict | None:
@@ -156,6 +172,8 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool, iters: int = 15) -> dic
         return e
 
     e = css(params)
+    if not np.all(np.isfinite(e)):
+        return None
     best = e @ e
     for _ in range(iters):
         if len(params) == 0:
@@ -166,12 +184,14 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool, iters: int = 15) -> dic
             dp = params.copy()
             dp[i] += h
             J[:, i] = (css(dp) - e) / h
+        if not np.all(np.isfinite(J)):
+            break
         step, *_ = np.linalg.lstsq(J, -e, rcond=None)
         improved = False
         for scale in (1.0, 0.5, 0.25, 0.1):
             cand = params + scale * step
             ec = css(cand)
-            if np.all(np.isfinite(ec)) and ec @ ec < best:
+            if np.all(np.isfinite(ec)) and np.all(np.abs(ec) < 1e150) and ec @ ec < best:
                 params, e, best, improved = cand, ec, ec @ ec, True
                 break
         if not improved or abs(step).max() < 1e-8:
