@@ -109,28 +109,38 @@ def nearest_target(cells: DataFrame, targets: DataFrame, block: int = 8) -> Data
                        F.col("b.distance").alias("distance"))
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_000,
+                   hops_per_round: int = 1, checkpoint_every: int = 1) -> DataFrame:
     """Cheapest directed paths from every source to every reachable node.
 
     Frontier relaxation: each round extends only the nodes whose cost fell in
     the previous round by one edge, keeps the cheapest candidate per
     (grid, source, node) as min(struct(cost, path)), and stops when no cost
-    falls. Weights must be positive. Both the frontier and the table of best
-    costs are checkpointed to the shared checkpoint folder every round, so
-    the lineage (and the plan) stays one round deep.
+    falls. Weights must be positive. A round relaxes ``hops_per_round``
+    edges in a row (keeping the cheapest candidate after each hop), which
+    divides the number of rounds while staying exact. The frontier is
+    checkpointed to the shared checkpoint folder every round; the table of
+    best costs, whose lineage then grows by one small step per round, is
+    cached each round and checkpointed every ``checkpoint_every`` rounds.
     """
     checkpoint_dir(edges.sparkSession)
     e = edges.select("grid_id", F.col("src").alias("node"), "dst", "weight").cache()
     best = sources.select("grid_id", "source", F.col("source").alias("node"), F.lit(0.0).alias("cost"),
                           F.array(F.col("source")).alias("path")).checkpoint(eager=True)
     frontier = best
-    for _ in range(max_rounds):
-        cand = (frontier.join(e, ["grid_id", "node"])
-                .select("grid_id", "source", F.col("dst").alias("node"),
-                        (F.col("cost") + F.col("weight")).alias("cost"),
-                        F.concat(F.col("path"), F.array(F.col("dst"))).alias("path")))
-        cand = cand.groupBy("grid_id", "source", "node").agg(F.min(F.struct("cost", "path")).alias("b"))
-        cand = cand.select("grid_id", "source", "node", "b.cost", "b.path")
+    cached = []
+    for rnd in range(max_rounds):
+        step, reached = frontier, None
+        for _ in range(max(1, hops_per_round)):
+            step = (step.join(e, ["grid_id", "node"])
+                    .select("grid_id", "source", F.col("dst").alias("node"),
+                            (F.col("cost") + F.col("weight")).alias("cost"),
+                            F.concat(F.col("path"), F.array(F.col("dst"))).alias("path")))
+            step = (step.groupBy("grid_id", "source", "node").agg(F.min(F.struct("cost", "path")).alias("b"))
+                    .select("grid_id", "source", "node", "b.cost", "b.path"))
+            reached = step if reached is None else reached.unionByName(step)
+        cand = (reached.groupBy("grid_id", "source", "node").agg(F.min(F.struct("cost", "path")).alias("b"))
+                .select("grid_id", "source", "node", "b.cost", "b.path"))
         old = best.select("grid_id", "source", "node", F.col("cost").alias("_old"))
         improved = (cand.join(old, ["grid_id", "source", "node"], "left")
                     .where(F.col("_old").isNull() | (F.col("cost") < F.col("_old"))).drop("_old")
@@ -138,6 +148,14 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_0
         if improved.isEmpty():
             return best
         best = (best.join(improved.select("grid_id", "source", "node"), ["grid_id", "source", "node"], "left_anti")
-                .unionByName(improved)).checkpoint(eager=True)
+                .unionByName(improved))
+        if (rnd + 1) % checkpoint_every == 0:
+            best = best.checkpoint(eager=True)
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            best = best.cache()
+            cached.append(best)
         frontier = improved
     raise RuntimeError("shortest paths did not converge")
