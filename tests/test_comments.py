@@ -98,3 +98,16 @@ def test_mean_pool_and_json_round_trip(spark):
     assert pooled[0] == [2.0, 3.0] and pooled[1] == [0.0, 0.0]
     back = df.select(X.vector_from_json(X.vector_to_json(X.l2_normalize(X.mean_pool(F.col("v"), F.col("m"), 2))))).collect()
     assert back[0][0] == pytest.approx([2 / 13 ** 0.5, 3 / 13 ** 0.5])
+
+
+def test_tfidf_vectors_carry_the_tfidf_weights(spark, small_root):
+    vecs, vocab = C.tfidf_vectors(spark, small_root)
+    weights = {(r["commentId"], r["term"]): r["weight"] for r in C.comment_tfidf(spark, small_root).collect()}
+    got = {}
+    for r in vecs.collect():
+        v = r["features"]
+        for i, x in zip(v.indices, v.values):
+            got[(r["commentId"], vocab[i])] = x
+    assert got.keys() == weights.keys()
+    for k, w in weights.items():
+        assert got[k] == pytest.approx(w, rel=1e-9)
