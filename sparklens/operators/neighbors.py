@@ -42,9 +42,33 @@ def knn(points: DataFrame, id_col: str, features: Sequence[str], k: int,
         target_per_cell: int = 16, max_cells: int = 100_000) -> DataFrame:
     """k nearest points of every point (itself included at distance 0).
 
-    Returns (qid, nid, dist2, rank) with rank 1..min(k, n).
+    Identical feature rows are first collapsed into one location carrying its
+    k smallest ids, so repeated points never make a hot cell that is compared
+    with itself. The k nearest points of a point lie in the k nearest
+    locations ordered by (distance, smallest id): every location ahead of a
+    point's location holds at least one point ahead of it. Returns (qid,
+    nid, dist2, rank) with rank 1..min(k, n).
     """
     features = list(features)
+    cols = [F.col(f).cast("double").alias(f) for f in features]
+    pts = points.select(F.col(id_col).alias("_id"), *cols)
+    locs = pts.groupBy(*features).agg(F.min("_id").alias("_lid"),
+                                      F.slice(F.array_sort(F.collect_list("_id")), 1, k).alias("_ids"))
+    near = _knn_distinct(locs.select("_lid", *features), "_lid", features, k, target_per_cell, max_cells)
+    members = pts.join(locs.select(*features, "_lid"), features).select(F.col("_id").alias("qid"), "_lid")
+    cand = (near.select(F.col("qid").alias("_lid"), F.col("nid").alias("_nlid"), "dist2")
+            .join(locs.select(F.col("_lid").alias("_nlid"), "_ids"), "_nlid")
+            .select("_lid", "dist2", F.explode("_ids").alias("nid")))
+    both = members.join(cand, "_lid")
+    w = Window.partitionBy("qid").orderBy("dist2", "nid")
+    ranked = both.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("qid", "nid", "dist2", "rank")
+
+
+def _knn_distinct(points: DataFrame, id_col: str, features: Sequence[str], k: int,
+                  target_per_cell: int = 16, max_cells: int = 100_000) -> DataFrame:
+    """Grid search for the k nearest of every point; see :func:`knn`."""
+    features = list(features)
     d = len(features)
     spark = points.sparkSession
     pts = points.select(F.col(id_col).alias("pid"), *[F.col(f).cast("double").alias(f) for f in features])

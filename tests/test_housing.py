@@ -81,3 +81,16 @@ def test_reports(spark, root):
     assert {"macro avg", "weighted avg"} <= set(rep.label)
     m = H.housing_knn_regression_metrics(spark, root).first()
     assert m["rmse"] == pytest.approx(m["mse"] ** 0.5)
+
+
+def test_knn_with_a_hot_location(spark):
+    # made-up points: a third of them share one location
+    rows = [(i, 1.0, 1.0) for i in range(30)] + [(100 + i, float(i % 9), float(i // 9)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id bigint, x double, y double")
+    got = neighbors.knn(df, "id", ["x", "y"], 5).toPandas()
+    pts = np.array([(r[1], r[2]) for r in rows])
+    ids = np.array([r[0] for r in rows])
+    for q in range(len(rows)):
+        d = ((pts - pts[q]) ** 2).sum(1)
+        want = list(ids[np.lexsort((ids, d))[:5]])
+        assert list(got[got.qid == ids[q]].sort_values("rank").nid) == want
