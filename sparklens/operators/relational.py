@@ -86,3 +86,23 @@ def global_running_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[s
     out = sorted_df.join(F.broadcast(offs), "_pid")
     out = out.withColumns({f"{prefix}{c}": F.col(f"_o_{c}") + F.sum(c).over(within) for c in cols})
     return out.drop("_pid", "_mid", *[f"_o_{c}" for c in cols])
+
+
+def align_by_position(a: DataFrame, b: DataFrame, key: str, order_a: Sequence[Column], order_b: Sequence[Column],
+                      scope: str = "global", name: str = "Row_Index") -> DataFrame:
+    """Left-join ``a`` to ``b`` on ``key`` and position.
+
+    Each side is sorted by (key nulls first, its own order) and numbered;
+    with ``scope="global"`` the numbers run over the whole side (rows of
+    different keys then pair only where both numberings overlap), with
+    ``scope="group"`` they restart within each key.
+    """
+    if scope not in ("global", "group"):
+        raise ValueError("scope must be 'global' or 'group'")
+    if scope == "global":
+        na = global_row_index(a, [F.col(key).asc_nulls_first(), *order_a], name)
+        nb = global_row_index(b, [F.col(key).asc_nulls_first(), *order_b], name)
+    else:
+        na = a.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order_a)).cast("bigint"))
+        nb = b.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order_b)).cast("bigint"))
+    return na.join(nb, [key, name], "left")

@@ -111,3 +111,8 @@ def test_tfidf_vectors_carry_the_tfidf_weights(spark, small_root):
     assert got.keys() == weights.keys()
     for k, w in weights.items():
         assert got[k] == pytest.approx(w, rel=1e-9)
+
+
+def test_topic_trend_shares(spark, small_root):
+    t = C.comment_topic_trend(spark, small_root).toPandas()
+    assert np.allclose(t.groupby("week_start").share.sum(), 1.0)

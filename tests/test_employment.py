@@ -26,3 +26,17 @@ def test_matches_sql(spark, root, job, sql):
 @pytest.mark.parametrize("job,sql", ORACLES[:4], ids=[j.__name__ for j, _ in ORACLES[:4]])
 def test_matches_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_matches(job(spark, odd_root), sql, odd_root)
+
+
+def test_align_by_position_scopes(spark):
+    from pyspark.sql import functions as F
+
+    from sparklens.operators.relational import align_by_position
+
+    # made-up rows: two keys of different sizes on each side
+    a = spark.createDataFrame([("x", 1), ("x", 2), ("y", 3)], "k string, a int")
+    b = spark.createDataFrame([("x", 10), ("y", 20), ("y", 30)], "k string, b int")
+    g = {(r.k, r.Row_Index): r.b for r in align_by_position(a, b, "k", [F.col("a")], [F.col("b")], "global").collect()}
+    assert g == {("x", 1): 10, ("x", 2): None, ("y", 3): 30}
+    p = {(r.k, r.Row_Index): r.b for r in align_by_position(a, b, "k", [F.col("a")], [F.col("b")], "group").collect()}
+    assert p == {("x", 1): 10, ("x", 2): None, ("y", 1): 20}
