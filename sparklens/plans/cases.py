@@ -205,7 +205,7 @@ def cases_time_split(spark: SparkSession, root: str, train: float = 0.7) -> Data
     return ts.time_split(model_series(spark, root), KEY, "date", train).select("state", "date", "smoothed", "split")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 DAILY_CTE = """
 raw AS (SELECT row_number() OVER () AS _ord, lower(trim(state)) AS state, date, cases_new FROM daily_cases),

@@ -251,7 +251,7 @@ def job_frequency_tables(spark: SparkSession, root: str) -> DataFrame:
                              missing=clean.is_blank(F.col("value")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 _JOBS_CLEAN_CTE = """
 jobs_cut AS (

@@ -171,7 +171,7 @@ def write_predictions_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 def _knn_sql(features: list[str], label: str, agg: str) -> str:
     d = " + ".join(f"pow(a.{f} - b.{f}, 2)" for f in features)

@@ -82,7 +82,7 @@ def post_engagement_prepare(spark: SparkSession, root: str) -> DataFrame:
         (F.col("likes") + F.col("shares") + F.col("comments")).alias("total_interactions"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 def _long_sql(cols: list[str], name: str) -> str:
     return "\nUNION ALL ".join(f"SELECT post_type, '{c}' AS {name}, CAST({c} AS DOUBLE) AS v FROM posts" for c in cols)

@@ -76,7 +76,7 @@ def subscriber_feature_roc(spark: SparkSession, root: str, score: str = "eqpdays
     return metrics.roc_points(load(spark, root, "subscribers"), LABEL, score, 1)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 SUBSCRIBER_NUMERIC = ["months", "adults", "hnd_price", "lor", "numbcars", "forgntvl", "eqpdays", "rev_Mean",
                       "mou_Mean", "totmrc_Mean", "change_mou", "change_rev"]

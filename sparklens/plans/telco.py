@@ -114,7 +114,7 @@ def telco_churn_models(spark: SparkSession, root: str, seed: int = 42) -> DataFr
     return metrics.binary_report(scored, "label", "prediction", ["model"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 def _crosstab_sql() -> str:
     long = "\nUNION ALL ".join(
