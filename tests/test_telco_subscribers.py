@@ -31,7 +31,10 @@ def test_matches_sql_on_odd_rows(spark, odd_root, job, sql):
 
 def test_sample_rows_exact_and_reproducible(spark, root):
     a = T.telco_sample_rows(spark, root, seed=7).toPandas()
-    b = T.telco_sample_rows(spark, root.replace("sf0.01", "sf0.01"), seed=7).toPandas()
+    from sparklens.operators import sampling
+
+    shuffled = load(spark, root, "telco_customers").repartition(5)
+    b = sampling.sample_n(shuffled, 10, "customerID", 7).toPandas()
     assert len(a) == 10 and a.customerID.is_unique
     assert sorted(a.customerID) == sorted(b.customerID)
     c = T.telco_sample_rows(spark, root, seed=8).toPandas()
