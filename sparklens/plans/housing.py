@@ -173,29 +173,60 @@ def write_predictions_csv(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- SQL stating each result
 
-def _knn_sql(features: list[str], label: str, agg: str) -> str:
+def _knn_cte(features: list[str], label: str) -> str:
+    """Brute-force neighbours: every kept pair ranked by (distance, id)."""
     d = " + ".join(f"pow(a.{f} - b.{f}, 2)" for f in features)
     nn = " AND ".join(f"{c} IS NOT NULL" for c in features + [label])
     return f"""
-WITH pts AS (SELECT * FROM housing WHERE {nn}),
+pts AS (SELECT * FROM housing WHERE {nn}),
 pairs AS (SELECT a.block_id AS qid, b.block_id AS nid, b.{label} AS lab,
             row_number() OVER (PARTITION BY a.block_id ORDER BY {d}, b.block_id) AS rk
           FROM pts a, pts b),
 top AS (SELECT * FROM pairs WHERE rk <= 5)
-{agg}
 """
 
 
-HOUSING_KNN_REGRESS_SQL = _knn_sql(KNN_REG_FEATURES, "median_house_value", """
-SELECT p.block_id, p.median_house_value, t.prediction FROM pts p
-JOIN (SELECT qid, avg(lab) AS prediction FROM top GROUP BY qid) t ON p.block_id = t.qid
-""")
+_REGRESS_CTE = _knn_cte(KNN_REG_FEATURES, "median_house_value") + """,
+reg AS (SELECT p.block_id, p.median_house_value, t.prediction FROM pts p
+        JOIN (SELECT qid, avg(lab) AS prediction FROM top GROUP BY qid) t ON p.block_id = t.qid)
+"""
 
-HOUSING_KNN_CLASSIFY_SQL = _knn_sql(KNN_CLASS_FEATURES, "ocean_proximity", """
-SELECT p.block_id, p.ocean_proximity, b.lab AS predicted FROM pts p JOIN (
+_CLASSIFY_CTE = _knn_cte(KNN_CLASS_FEATURES, "ocean_proximity") + """,
+cls AS (SELECT p.block_id, p.ocean_proximity, b.lab AS predicted FROM pts p JOIN (
   SELECT qid, lab FROM (SELECT qid, lab, count(*) AS v FROM top GROUP BY qid, lab)
-  QUALIFY row_number() OVER (PARTITION BY qid ORDER BY v DESC, lab) = 1) b ON p.block_id = b.qid
-""")
+  QUALIFY row_number() OVER (PARTITION BY qid ORDER BY v DESC, lab) = 1) b ON p.block_id = b.qid)
+"""
+
+HOUSING_KNN_REGRESS_SQL = f"WITH {_REGRESS_CTE} SELECT * FROM reg"
+
+HOUSING_KNN_CLASSIFY_SQL = f"WITH {_CLASSIFY_CTE} SELECT * FROM cls"
+
+HOUSING_KNN_REGRESSION_METRICS_SQL = f"""
+WITH {_REGRESS_CTE}
+SELECT count(*) AS n, avg(pow(median_house_value - prediction, 2)) AS mse,
+       sqrt(avg(pow(median_house_value - prediction, 2))) AS rmse, avg(abs(median_house_value - prediction)) AS mae,
+       avg(median_house_value) AS mean_actual,
+       sqrt(avg(pow(median_house_value - prediction, 2))) < 0.15 * avg(median_house_value) AS passes
+FROM reg
+"""
+
+HOUSING_KNN_CLASSIFICATION_REPORT_SQL = f"""
+WITH {_CLASSIFY_CTE},
+labels AS (SELECT ocean_proximity AS label FROM cls UNION SELECT predicted FROM cls),
+per AS (SELECT l.label,
+          (SELECT count(*) FROM cls WHERE ocean_proximity = l.label) AS support,
+          (SELECT count(*) FROM cls WHERE predicted = l.label) AS npred,
+          (SELECT count(*) FROM cls WHERE ocean_proximity = l.label AND predicted = l.label) AS ok FROM labels l),
+m AS (SELECT label, support, CASE WHEN npred > 0 THEN ok / npred ELSE 0.0 END AS precision,
+        CASE WHEN support > 0 THEN ok / support ELSE 0.0 END AS recall FROM per),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+      FROM m),
+acc AS (SELECT avg(CASE WHEN ocean_proximity = predicted THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n FROM cls)
+SELECT label, precision, recall, f1, CAST(support AS BIGINT) AS support, accuracy FROM f, acc
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(max(acc.n) AS BIGINT), max(accuracy) FROM f, acc
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+  sum(f1 * support) / sum(support), CAST(max(acc.n) AS BIGINT), max(accuracy) FROM f, acc
+"""
 
 HOUSING_GRADIENT_DESCENT_SQL = """
 WITH RECURSIVE d AS (SELECT median_income AS x0, median_house_value AS y0 FROM housing

@@ -94,3 +94,8 @@ def test_knn_with_a_hot_location(spark):
         d = ((pts - pts[q]) ** 2).sum(1)
         want = list(ids[np.lexsort((ids, d))[:5]])
         assert list(got[got.qid == ids[q]].sort_values("rank").nid) == want
+
+
+def test_knn_metrics_match_brute_force_sql(spark, root):
+    assert_matches(H.housing_knn_classification_report(spark, root), H.HOUSING_KNN_CLASSIFICATION_REPORT_SQL, root)
+    assert_matches(H.housing_knn_regression_metrics(spark, root), H.HOUSING_KNN_REGRESSION_METRICS_SQL, root)
