@@ -127,3 +127,15 @@ st AS (SELECT feature, avg(value) AS mu, stddev_pop(value) AS sd FROM feat GROUP
 SELECT f.{ID}, f.feature, (f.value - st.mu) / CASE WHEN st.sd = 0 OR st.sd IS NULL THEN 1 ELSE st.sd END AS z
 FROM feat f JOIN st ON f.feature = st.feature
 """
+
+SUBSCRIBER_FEATURE_ROC_SQL = """
+WITH d AS (SELECT CAST(eqpdays AS DOUBLE) AS t, churn FROM subscribers WHERE eqpdays IS NOT NULL),
+g AS (SELECT t, sum(CASE WHEN churn = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN churn = 1 THEN 0 ELSE 1 END) AS neg
+      FROM d GROUP BY t),
+tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM g),
+c AS (SELECT t, pos, neg, sum(pos) OVER (ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS cp,
+        sum(neg) OVER (ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS cn FROM g),
+auc AS (SELECT sum(neg * (cp - pos + pos / 2.0)) / (max(P) * max(N)) AS auc FROM c, tot)
+SELECT t AS threshold, cp / P AS tpr, cn / N AS fpr, auc FROM c, tot, auc
+UNION ALL SELECT NULL, 0.0, 0.0, auc FROM auc
+"""

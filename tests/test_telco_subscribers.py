@@ -110,3 +110,8 @@ def test_classification_report_zero_division(spark):
     assert rep["c"]["precision"] == 0.0 and rep["b"]["recall"] == 0.0
     assert rep["a"]["precision"] == 0.5 and rep["macro avg"]["support"] == 3
     assert rep["a"]["accuracy"] == pytest.approx(1 / 3)
+
+
+def test_roc_matches_sql(spark, root, odd_root):
+    for r in (root, odd_root):
+        assert_matches(S.subscriber_feature_roc(spark, r), S.SUBSCRIBER_FEATURE_ROC_SQL, r)
