@@ -245,3 +245,23 @@ g(step, m, c, cost, prev) AS (
   WHERE step < 10000 AND NOT (step > 0 AND (cost <= 0.01 OR abs(cost - prev) < 0.0001)))
 SELECT CAST(step AS INTEGER) AS step, m, c, cost FROM g
 """
+
+HOUSING_LINEAR_REGRESSION_SQL = """
+WITH d AS (SELECT longitude AS x1, latitude AS x2, median_income AS x3, median_house_value AS y FROM housing
+           WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND median_income IS NOT NULL
+             AND median_house_value IS NOT NULL),
+m AS (SELECT avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3, avg(y) AS my FROM d),
+s AS (SELECT sum((x1 - m1) * (x1 - m1)) AS a11, sum((x1 - m1) * (x2 - m2)) AS a12, sum((x1 - m1) * (x3 - m3)) AS a13,
+             sum((x2 - m2) * (x2 - m2)) AS a22, sum((x2 - m2) * (x3 - m3)) AS a23, sum((x3 - m3) * (x3 - m3)) AS a33,
+             sum((x1 - m1) * (y - my)) AS b1, sum((x2 - m2) * (y - my)) AS b2, sum((x3 - m3) * (y - my)) AS b3 FROM d, m),
+det AS (SELECT *, a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) AS dd
+        FROM s),
+beta AS (SELECT (b1 * (a22 * a33 - a23 * a23) - a12 * (b2 * a33 - a23 * b3) + a13 * (b2 * a23 - a22 * b3)) / dd AS c1,
+                (a11 * (b2 * a33 - a23 * b3) - b1 * (a12 * a33 - a23 * a13) + a13 * (a12 * b3 - b2 * a13)) / dd AS c2,
+                (a11 * (a22 * b3 - b2 * a23) - a12 * (a12 * b3 - b2 * a13) + b1 * (a12 * a23 - a22 * a13)) / dd AS c3
+         FROM det)
+SELECT 'intercept' AS term, my - c1 * m1 - c2 * m2 - c3 * m3 AS coefficient FROM beta, m
+UNION ALL SELECT 'longitude', c1 FROM beta
+UNION ALL SELECT 'latitude', c2 FROM beta
+UNION ALL SELECT 'median_income', c3 FROM beta
+"""

@@ -99,3 +99,8 @@ def test_knn_with_a_hot_location(spark):
 def test_knn_metrics_match_brute_force_sql(spark, root):
     assert_matches(H.housing_knn_classification_report(spark, root), H.HOUSING_KNN_CLASSIFICATION_REPORT_SQL, root)
     assert_matches(H.housing_knn_regression_metrics(spark, root), H.HOUSING_KNN_REGRESSION_METRICS_SQL, root)
+
+
+def test_linear_regression_matches_sql(spark, root, odd_root):
+    for r in (root, odd_root):
+        assert_matches(H.housing_linear_regression(spark, r), H.HOUSING_LINEAR_REGRESSION_SQL, r)
