@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -53,12 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint folder for a job's own tables."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
+    """A fresh folder name below the checkpoint folder; writers create it."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared checkpoint folder and read it from there.
+
+    This cuts the lineage, survives lost executors, and tells Spark the size
+    of the result before it plans what follows.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
