@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparklens.llm.components import connected_components
 from sparklens.llm.hashing import Slice, mix, ngrams, running, slices, spans, unique_by_row, words
-from sparklens.session import stored
+from sparklens.session import broadcast_up_to, stored
 from sparklens.sources.tables import load
 
 #: Frequent tokens that the orders know at most; any number gives the same result.
@@ -243,11 +243,6 @@ def _linked(percent: int) -> Callable:
     return linked
 
 
-def _at_most(table: DataFrame, rows: int) -> DataFrame:
-    """Ask for a broadcast if the stored table is small enough."""
-    return F.broadcast(table) if table.count() <= rows else table
-
-
 def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
     """Groups of similar documents: doc_id, n_shingles and component_id.
 
@@ -269,7 +264,7 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
 
     # whole sets, only of nodes that share a token in the first order
     alive = stored(members.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size")), "candidates")
-    sets = docs.select("doc_id", "text").join(_at_most(alive, BROADCAST), "doc_id").select("node", "size", _sets(similar, order)("text").alias("set"))
+    sets = docs.select("doc_id", "text").join(broadcast_up_to(alive, BROADCAST), "doc_id").select("node", "size", _sets(similar, order)("text").alias("set"))
     sets = stored(sets.select("node", "size", "set.*"), "candidate-sets")
 
     # of these, the nodes that also share a token in the second order, with a bitmap of such tokens
