@@ -111,65 +111,82 @@ def _cut(rows: int, row: np.ndarray, value: np.ndarray) -> list[bytes]:
     return [value[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
+def _identity(size: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """One number for each set, from the sum of its mixed tokens."""
+    total, ends = np.append(np.uint64(0), np.cumsum(mixed)), np.cumsum(size)
+    return mix(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64)
+
+
 def _describe(similar: Similarity, order: Order) -> Callable:
-    """Size, identity and first tokens of each document's set."""
+    """Size, identity, first tokens in both orders and a bitmap of each document's set."""
 
-    @F.arrow_udf("struct<size: long, node: long, first: binary>")
+    @F.arrow_udf("struct<size: long, node: long, first: binary, last: binary, bits: binary>")
     def describe(text: pa.Array) -> pa.Array:
-        sizes, nodes, first = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        sizes, nodes, first, last, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [], []
         for part in slices(text):
             row, token = shingle_sets(part, similar.words)
             size = np.bincount(row, minlength=part.rows)
-            total = np.append(np.uint64(0), np.cumsum(mix(token)))  # the sum of mixed tokens tells sets apart
-            ends = np.cumsum(size)
-            nodes.append(mix(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64))
+            mixed = mix(token)
+            nodes.append(_identity(size, mixed))
             sizes.append(size)
+            odd = np.bincount(row * _BITS + (mixed % np.uint64(_BITS)).astype(np.int64), minlength=part.rows * _BITS) & 1
+            bits += [x.tobytes() for x in np.packbits(odd.astype(np.uint8).reshape(part.rows, _BITS), axis=1)]
             first += _cut(part.rows, *order.first(row, token, similar.prefix(size)))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(nodes), pa.int64()), pa.array(first, pa.binary())], ["size", "node", "first"])
+            row, token = order.first(row, token, similar.prefix(size), down=True)
+            last += _cut(part.rows, row[::-1], token[::-1])
+        columns = [pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(nodes), pa.int64()), *(pa.array(x, pa.binary()) for x in (first, last, bits))]
+        return pa.StructArray.from_arrays(columns, ["size", "node", "first", "last", "bits"])
 
     return describe
 
 
+_TOKENS = pa.schema([("token", pa.int64()), ("node", pa.int64()), ("size", pa.int64())])
+
+
 def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each (node, token), once for the copies in a batch."""
     for batch in batches:
         _, once = np.unique(batch.column(0).to_numpy(), return_index=True)
         batch = batch.take(pa.array(once))
-        lists = batch.column(1).to_pylist()
-        node = np.repeat(batch.column(0).to_numpy(), [len(x) // 8 for x in lists])
-        yield pa.record_batch([pa.array(np.frombuffer(b"".join(lists), np.int64)), pa.array(node)], ["token", "node"])
+        lists = batch.column(2).to_pylist()
+        count = [len(x) // 8 for x in lists]
+        node, size = (np.repeat(batch.column(i).to_numpy(), count) for i in range(2))
+        yield pa.record_batch([pa.array(np.frombuffer(b"".join(lists), np.int64)), pa.array(node), pa.array(size)], schema=_TOKENS)
+
 
+def _shared(percent: int) -> Callable:
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of a partition that has all rows of its tokens: those that nodes of like size share."""
+        token, node, size = (x.to_numpy() for x in pa.Table.from_batches(batches, _TOKENS).columns)
+        order = np.lexsort((node, size, token))
+        token, node, size = token[order], node[order], size[order]
+        new = np.append(True, (token[1:] != token[:-1]) | (node[1:] != node[:-1]))[: len(token)]
+        token, node, size = token[new], node[new], size[new]
+        like = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        several = (np.append(like, False) | np.append(False, like))[: len(token)]
+        yield pa.record_batch([pa.array(x[several]) for x in (token, node, size)], schema=_TOKENS)
 
-def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a partition that has all rows of its tokens: those that several nodes have."""
-    rows = pa.Table.from_batches(batches, pa.schema([("token", pa.int64()), ("node", pa.int64())]))
-    token, node = unique_by_row(rows.column(0).to_numpy(), rows.column(1).to_numpy())
-    same = token[1:] == token[:-1]
-    several = (np.append(same, False) | np.append(False, same))[: len(token)]
-    yield pa.record_batch([pa.array(token[several], pa.int64()), pa.array(node[several], pa.int64())], ["token", "node"])
+    return shared
 
 
-def shared_tokens(first: DataFrame) -> DataFrame:
-    """(token, node) of all tokens that several nodes have; ``first`` has node and first."""
-    parts = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return first.select("node", "first").mapInArrow(_tokens, "token long, node long").repartition(parts, "token").mapInArrow(_shared, "token long, node long")
+def shared_tokens(rows: DataFrame, first: str, percent: int) -> DataFrame:
+    """(token, node, size) of the tokens in column ``first`` that several nodes of like size have."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = "token long, node long, size long"
+    return rows.select("node", "size", first).mapInArrow(_tokens, kinds).repartition(parts, "token").mapInArrow(_shared(percent), kinds)
 
 
-def _sets(similar: Similarity, order: Order) -> Callable:
-    """A document's set, a bitmap of it, and its first tokens in the other order."""
+def _sets(similar: Similarity) -> Callable:
+    """Each document's whole set, and its identity."""
 
-    @F.arrow_udf("struct<tokens: binary, bits: binary, first: binary>")
+    @F.arrow_udf("struct<node: long, tokens: binary>")
     def sets(text: pa.Array) -> pa.Array:
-        tokens, bits, first = [], [], []
+        nodes, tokens = [np.zeros(0, np.int64)], []
         for part in slices(text):
             row, token = shingle_sets(part, similar.words)
-            size = np.bincount(row, minlength=part.rows)
+            nodes.append(_identity(np.bincount(row, minlength=part.rows), mix(token)))
             tokens += _cut(part.rows, row, token)
-            odd = np.bincount(row * _BITS + (mix(token) % np.uint64(_BITS)).astype(np.int64), minlength=part.rows * _BITS) & 1
-            bits += [x.tobytes() for x in np.packbits(odd.astype(np.uint8).reshape(part.rows, _BITS), axis=1)]
-            row, token = order.first(row, token, similar.prefix(size), down=True)
-            first += _cut(part.rows, row[::-1], token[::-1])
-        return pa.StructArray.from_arrays([pa.array(x, pa.binary()) for x in (tokens, bits, first)], ["tokens", "bits", "first"])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(nodes)), pa.array(tokens, pa.binary())], ["node", "tokens"])
 
     return sets
 
@@ -256,39 +273,44 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     So no link between components is missed, while the many pairs inside a
     large group need no check.
     """
-    order = token_order(docs, similar.words)
-    described = docs.select("doc_id", _describe(similar, order)("text").alias("set"))
-    described = stored(described.select("doc_id", "set.size", "set.node", "set.first"), "shingle-sets")
+    described = docs.select("doc_id", _describe(similar, token_order(docs, similar.words))("text").alias("set"))
+    described = stored(described.select("doc_id", "set.*"), "shingle-sets")
     members = described.select("doc_id", "size", "node")
-    shared = stored(shared_tokens(described.where("size > 0")), "shared-tokens")
 
-    # whole sets, only of nodes that share a token in the first order
-    alive = stored(members.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size")), "candidates")
-    sets = docs.select("doc_id", "text").join(broadcast_up_to(alive, BROADCAST), "doc_id").select("node", "size", _sets(similar, order)("text").alias("set"))
-    sets = stored(sets.select("node", "size", "set.*"), "candidate-sets")
-
-    # of these, the nodes that also share a token in the second order, with a bitmap of such tokens
+    # nodes that share a token with a node of like size in the first order, then also in the second
+    shared = stored(shared_tokens(described.where("size > 0"), "first", similar.percent), "shared-tokens")
+    alive = stored(shared.select("node").distinct(), "candidates")
+    alive = described.join(broadcast_up_to(alive, BROADCAST), "node", "left_semi")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("token"), F.lit(64)).cast("int"))
-    other = shared_tokens(sets).groupBy("node").agg(F.bit_or(bit).alias("other"))
-    info = sets.join(other, "node").select("node", "size", "bits", "other")
+    other = stored(shared_tokens(alive, "last", similar.percent).groupBy("node").agg(F.bit_or(bit).alias("other")), "candidates")
+    info = described.select("node", "bits").join(broadcast_up_to(other, BROADCAST), "node").groupBy("node", "other").agg(F.max("bits").alias("bits"))
+
+    # what is compared: the nodes of each shared token, in tiles of bounded size
     count = shared.groupBy("token").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    posts = shared.join(count, "token").join(info, "node")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiles = posts.withColumn("_part", part).withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    posts = stored(tiles.select(F.xxhash64("token", F.least("_part", "_with"), F.greatest("_part", "_with")).alias("tile"), "node", "size", "bits", "other"), "posts")
+    tiles = shared.join(count, "token").withColumn("_part", part).withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.select(F.xxhash64("token", F.least("_part", "_with"), F.greatest("_part", "_with")).alias("tile"), "node", "size")
+    posts = stored(tiles.join(info, "node").select("tile", "node", "size", "bits", "other"), "posts")
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    whole = sets.select("node", "tokens")
+
+    def close(rows: DataFrame, forest: bool) -> DataFrame:
+        return rows.select("tile", "node", "size", "bits", "other", "component").repartition(parts, "tile").mapInArrow(_close_pairs(similar.percent, forest), "a long, b long").distinct()
+
+    # every node with a close one is in the forest; only these need their whole sets
+    forest = stored(close(posts.withColumn("component", F.col("node")), forest=True), "pairs")
+    ends = forest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
+    whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
+    whole = whole.where("node = set.node").groupBy("node").agg(F.first("set.tokens").alias("tokens"))  # ids can repeat
+    whole = stored(whole, "candidate-sets")
 
     def check(pairs: DataFrame) -> DataFrame:
         a, b = (whole.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
         tested = pairs.join(a, "a").join(b, "b").select("a", "b", _linked(similar.percent)("tokens_a", "tokens_b").alias("linked"))
         return stored(tested, "tested-pairs")
 
-    def close(rows: DataFrame, forest: bool) -> DataFrame:
-        return rows.select("tile", "node", "size", "bits", "other", "component").repartition(parts, "tile").mapInArrow(_close_pairs(similar.percent, forest), "a long, b long").distinct()
-
-    tested = check(close(posts.withColumn("component", F.col("node")), forest=True))
+    tested = check(forest)
     groups = connected_components(tested.where("linked"))
     rest = posts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     more = check(close(rest, forest=False).join(tested, ["a", "b"], "left_anti"))
