@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+#: Text that is worked on at once: by default, and where fewer pieces are worth more memory.
+SLICE_BYTES, LARGE_SLICE = 1 << 19, 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -52,7 +53,7 @@ class _Powers:
             up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
             up[0] = down[0] = 1
             up, down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-            if size > 4 * SLICE_BYTES:
+            if size > 2 * LARGE_SLICE:
                 return up, down
             cls.up, cls.down = up, down
         return cls.up[:n], cls.down[:n]

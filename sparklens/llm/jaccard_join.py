@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.llm.components import connected_components
-from sparklens.llm.hashing import Slice, mix, ngrams, running, slices, spans, unique_by_row, words
+from sparklens.llm.hashing import LARGE_SLICE, Slice, mix, ngrams, running, slices, spans, unique_by_row, words
 from sparklens.session import broadcast_up_to, stored
 from sparklens.sources.tables import load
 
@@ -85,7 +85,7 @@ def _frequent(n: int) -> Callable:
         tokens, counts, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
         for batch in batches:
             rows += len(batch)
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), LARGE_SLICE):
                 token, count = np.unique(ngrams(words(part, lower=True), n)[1], return_counts=True)
                 tokens.append(token[count > 2])
                 counts.append(count[count > 2])

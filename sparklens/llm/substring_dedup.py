@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklens.llm.hashing import Words, mix, running, slices, spans, words
+from sparklens.llm.hashing import LARGE_SLICE, Words, mix, running, slices, spans, words
 from sparklens.sources.tables import load
 
 #: Any two positions have a common shift below the period that takes both to one of these, modulo the period.
@@ -90,7 +90,7 @@ def _anchors(window: int):
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, version = (batch.column(i).to_numpy() for i in range(2))
-            for part in slices(batch.column(2)):
+            for part in slices(batch.column(2), LARGE_SLICE // 2):
                 found = words(part)
                 at = np.arange(len(found.row))
                 at = at[cover[(at - found.bounds[found.row]) % PERIOD] & (at + size <= found.bounds[found.row + 1])]
@@ -106,7 +106,7 @@ def _extended(window: int):
     def extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, version, places = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
-            for part in slices(batch.column(2)):
+            for part in slices(batch.column(2), LARGE_SLICE // 2):
                 found, rows = words(part), slice(part.first, part.first + part.rows)
                 near = np.zeros(len(found.row) + 1, np.int32)
                 for bound, anchors in zip(found.bounds, places[rows].to_pylist(), strict=False):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklens.llm.hashing import running, slices, spans
+from sparklens.llm.hashing import LARGE_SLICE, running, slices, spans
 from sparklens.llm.tokenizer import default_vocabulary, read_vocabulary
 from sparklens.sources.tables import load
 
@@ -264,7 +264,7 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
 
     @F.arrow_udf("long")
     def count(column: pa.Array) -> pa.Array:
-        rows = [_count_slice([t or "" for t in column[p.first : p.first + p.rows].to_pylist()], _counter(path)) for p in slices(column)]
+        rows = [_count_slice([t or "" for t in column[p.first : p.first + p.rows].to_pylist()], _counter(path)) for p in slices(column, LARGE_SLICE)]
         return pa.array(np.concatenate([*rows, np.zeros(0, np.int64)]), pa.int64())
 
     return count(text)
