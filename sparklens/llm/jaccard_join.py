@@ -28,6 +28,9 @@ FREQUENT = 1 << 17
 #: Rows of one shared token that are compared in one piece, and ids that are broadcast at most.
 TILE, BROADCAST = 2048, 2_000_000
 
+#: Pairs held before they are reduced.
+PAIRS = 200_000
+
 _BITS = 1024
 
 
@@ -198,6 +201,23 @@ def _root(parent: dict[int, int], x: int) -> int:
     return x
 
 
+def _reduced(found: list[np.ndarray], forest: bool) -> np.ndarray:
+    """Distinct (distance, a, b), closest first; with ``forest``, only those that tie new nodes together."""
+    pairs = np.concatenate([np.zeros((0, 3), np.int64), *found])
+    pairs = pairs[np.lexsort((pairs[:, 2], pairs[:, 1], pairs[:, 0]))]
+    pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(1))[: len(pairs)]]
+    if not forest:
+        return pairs
+    parent: dict[int, int] = {}
+    chosen = np.zeros(len(pairs), bool)
+    for i, (a, b) in enumerate(zip(pairs[:, 1].tolist(), pairs[:, 2].tolist(), strict=True)):
+        a, b = _root(parent, a), _root(parent, b)
+        if a != b:
+            parent[b] = a
+            chosen[i] = True
+    return pairs[chosen]
+
+
 def _close_pairs(percent: int, forest: bool) -> Callable:
     """Pairs of nodes within a tile that may be linked.
 
@@ -228,19 +248,12 @@ def _close_pairs(percent: int, forest: bool) -> Callable:
                 fits = apart * (100 + percent) <= (100 - percent) * (size[part] + size[part + shift])
                 part = part[fits]
                 found.append(np.column_stack([apart[fits], np.minimum(node[part], node[part + shift]), np.maximum(node[part], node[part + shift])]))
+                if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
+                    found = [_reduced(found, forest)]
             shift += 1
             at = at[at + shift < len(tile)]
             at = at[tile[at] == tile[at + shift]]
-        pairs = np.unique(np.concatenate([np.zeros((0, 3), np.int64), *found]), axis=0)
-        if forest:
-            parent: dict[int, int] = {}
-            chosen = []
-            for i, (_, a, b) in enumerate(pairs.tolist()):
-                a, b = _root(parent, a), _root(parent, b)
-                if a != b:
-                    parent[b] = a
-                    chosen.append(i)
-            pairs = pairs[chosen]
+        pairs = _reduced(found, forest)
         yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 2])], ["a", "b"])
 
     return close
