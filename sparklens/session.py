@@ -72,3 +72,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def broadcast_up_to(table: DataFrame, rows: int) -> DataFrame:
     """Ask for a broadcast of a stored table, unless it has more than ``rows`` rows."""
     return F.broadcast(table) if table.count() <= rows else table
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Pass at most ``rows`` rows at once to Python in this session.
+
+    Jobs over whole texts call this, as the usual 10,000 long texts would take
+    hundreds of megabytes in every task.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
