@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sparklens.llm.hashing import running, slices, spans
+from sparklens.session import small_batches
 from sparklens.sources.tables import load
 
 #: Bytes hashed together, and hashes of which the smallest is kept.
@@ -138,6 +139,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     of the next range's first document, so no task needs another's rows.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     docs = docs.select("doc_id", "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = np.unique(docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []).astype(np.int64)

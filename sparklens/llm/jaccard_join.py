@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparklens.llm.components import connected_components
 from sparklens.llm.hashing import LARGE_SLICE, Slice, mix, ngrams, running, slices, spans, unique_by_row, words
-from sparklens.session import broadcast_up_to, stored
+from sparklens.session import broadcast_up_to, small_batches, stored
 from sparklens.sources.tables import load
 
 #: Frequent tokens that the orders know at most; any number gives the same result.
@@ -286,6 +286,7 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     So no link between components is missed, while the many pairs inside a
     large group need no check.
     """
+    small_batches(docs.sparkSession)
     described = docs.select("doc_id", _describe(similar, token_order(docs, similar.words))("text").alias("set"))
     described = stored(described.select("doc_id", "set.*"), "shingle-sets")
     members = described.select("doc_id", "size", "node")

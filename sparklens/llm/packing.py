@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklens.llm.tokenizer import default_vocabulary, encoding
-from sparklens.session import stored
+from sparklens.session import small_batches, stored
 from sparklens.sources.tables import load
 
 
@@ -153,6 +153,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     The pieces are stored once. Only their number by length, at most
     ``capacity`` rows, comes to the driver, so the plan's size is bounded.
     """
+    small_batches(docs.sparkSession)
     pieces = stored(docs.select("doc_id", "text").mapInArrow(_pieces(vocabulary or default_vocabulary(), capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long, _task int, _nth long"), "pieces")
     tasks = pieces.groupBy("length", "_task").agg(F.count("*").alias("_n"))
     before = F.coalesce(F.sum("_n").over(Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.llm.features import PAIR, WORD, Features, feature_sets, labelled_sample, linear_score
+from sparklens.session import small_batches
 from sparklens.sources.tables import load
 
 FEATURES = Features((WORD, PAIR), repeats=True)
@@ -80,6 +81,7 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "quality",
     Null and empty texts get the score of a text without known words.
     """
     bias = float(np.log(GOOD / (1 - GOOD))) + sharpness * model.bias
+    small_batches(docs.sparkSession)
     return docs.withColumn(column, linear_score(sharpness * model.weights, bias, FEATURES, squares=model.squares)(F.col("text")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.llm.hashing import LARGE_SLICE, Words, mix, running, slices, spans, words
+from sparklens.session import small_batches
 from sparklens.sources.tables import load
 
 #: Any two positions have a common shift below the period that takes both to one of these, modulo the period.
@@ -169,6 +170,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     The input decides, not what is left of it. Returns doc_id, text (the kept
     words joined by one space; null becomes empty), n_words and n_removed.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"),
         F.xxhash64("text").bitwiseAND(F.lit((1 << 23) - 1)).alias("version"),

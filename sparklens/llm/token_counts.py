@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparklens.llm.hashing import LARGE_SLICE, running, slices, spans
 from sparklens.llm.tokenizer import default_vocabulary, read_vocabulary
+from sparklens.session import small_batches
 from sparklens.sources.tables import load
 
 # Classes of characters. Those from LETTER on are letters; some end a contraction.
@@ -272,6 +273,7 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    small_batches(spark)
     docs = load(spark, root, "documents")
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count("text").alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)

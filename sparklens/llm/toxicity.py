@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparklens.llm.features import PAIR, SKIP, WORD, Features, feature_sets, labelled_sample, linear_score
 from sparklens.llm.hashing import ALPHANUMERIC
+from sparklens.session import small_batches
 from sparklens.sources.tables import load
 
 FEATURES = Features((WORD, PAIR, SKIP), stems=(4, 6, 8), kinds=tuple(ALPHANUMERIC.tolist()))
@@ -76,6 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     """Add the probability that ``text`` is toxic; null and empty texts get that of no words."""
     weights = np.zeros(SIZE, np.float32)
     weights[model.index] = model.weights
+    small_batches(docs.sparkSession)
     return docs.withColumn(column, linear_score(weights, model.bias, FEATURES)(F.col("text")))
 
 
