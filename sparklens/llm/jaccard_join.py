@@ -254,11 +254,22 @@ def _close_pairs(percent: int, forest: bool) -> Callable:
             at = at[at + shift < len(tile)]
             at = at[tile[at] == tile[at + shift]]
         pairs = _reduced(found, forest)
-        yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 2])], ["a", "b"])
+        yield pa.record_batch([pa.array(pairs[:, i]) for i in range(3)], ["apart", "a", "b"])
 
     return close
 
 
+def _whole_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The closest pairs that tie together the nodes of a partition's pairs."""
+    found: list[np.ndarray] = []
+    for batch in batches:
+        found.append(np.column_stack([batch.column(i).to_numpy() for i in range(3)]))
+        if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
+            found = [_reduced(found, forest=True)]
+    pairs = _reduced(found, forest=True)
+    yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 2])], ["a", "b"])
+
+
 def _linked(percent: int) -> Callable:
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -309,10 +320,15 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def close(rows: DataFrame, forest: bool) -> DataFrame:
-        return rows.select("tile", "node", "size", "bits", "other", "component").repartition(parts, "tile").mapInArrow(_close_pairs(similar.percent, forest), "a long, b long").distinct()
+        return rows.select("tile", "node", "size", "bits", "other", "component").repartition(parts, "tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
 
     # every node with a close one is in the forest; only these need their whole sets
     forest = stored(close(posts.withColumn("component", F.col("node")), forest=True), "pairs")
+    tied = connected_components(forest)
+    tied = forest.join(tied, F.col("a") == F.col("node"))
+    deals = tied.groupBy("component").agg(F.ceil(F.count("*") / (10 * PAIRS)).alias("deals"))
+    tied = tied.join(deals, "component").withColumn("deal", F.xxhash64("component", F.pmod(F.xxhash64("a"), "deals")))
+    forest = stored(tied.select("apart", "a", "b", "deal").repartition(parts, "deal").select("apart", "a", "b").mapInArrow(_whole_forest, "a long, b long"), "forest")
     ends = forest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
     whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
@@ -327,7 +343,7 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     tested = check(forest)
     groups = connected_components(tested.where("linked"))
     rest = posts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = check(close(rest, forest=False).join(tested, ["a", "b"], "left_anti"))
+    more = check(close(rest, forest=False).select("a", "b").join(tested, ["a", "b"], "left_anti"))
     if more.where("linked").head(1):
         groups = connected_components(tested.unionAll(more).where("linked"))
 
