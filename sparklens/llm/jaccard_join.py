@@ -31,6 +31,9 @@ TILE, BROADCAST = 2048, 2_000_000
 #: Pairs held before they are reduced.
 PAIRS = 200_000
 
+#: Sets of one component that are brought together.
+BLOCK = 1024
+
 _BITS = 1024
 
 
@@ -271,15 +274,26 @@ def _whole_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _linked(percent: int) -> Callable:
-    @F.arrow_udf("boolean")
-    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Exact test of a partition's pairs; their sets are among its rows."""
+
+    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: dict[int, np.ndarray] = {}
+        pairs: list[np.ndarray] = []
+        for batch in batches:
+            node, tokens, other = batch.columns
+            whole = tokens.is_valid()
+            for x, y in zip(node.filter(whole).to_pylist(), tokens.filter(whole).to_pylist(), strict=True):
+                sets[x] = np.frombuffer(y, np.uint64)
+            pair = other.is_valid()
+            pairs.append(np.column_stack([node.filter(pair).to_numpy(), other.filter(pair).to_numpy()]))
+        found = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
         out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.sort(np.concatenate([x, y]))
+        for a, b in found.tolist():
+            both = np.concatenate([sets[a], sets[b]])
+            both.sort(kind="stable")
             shared = int((both[1:] == both[:-1]).sum())
             out.append(100 * shared >= percent * (len(both) - shared))
-        return pa.array(out, pa.bool_())
+        yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(out, pa.bool_())], ["a", "b", "linked"])
 
     return linked
 
@@ -325,20 +339,29 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     # every node with a close one is in the forest; only these need their whole sets
     forest = stored(close(posts.withColumn("component", F.col("node")), forest=True), "pairs")
     tied = connected_components(forest)
-    tied = forest.join(tied, F.col("a") == F.col("node"))
-    deals = tied.groupBy("component").agg(F.ceil(F.count("*") / (10 * PAIRS)).alias("deals"))
-    tied = tied.join(deals, "component").withColumn("deal", F.xxhash64("component", F.pmod(F.xxhash64("a"), "deals")))
-    forest = stored(tied.select("apart", "a", "b", "deal").repartition(parts, "deal").select("apart", "a", "b").mapInArrow(_whole_forest, "a long, b long"), "forest")
+    deals = forest.join(tied, F.col("a") == F.col("node"))
+    count = deals.groupBy("component").agg(F.ceil(F.count("*") / (10 * PAIRS)).alias("deals"))
+    deals = deals.join(count, "component").withColumn("deal", F.xxhash64("component", F.pmod(F.xxhash64("a"), "deals")))
+    forest = stored(deals.select("apart", "a", "b", "deal").repartition(parts, "deal").select("apart", "a", "b").mapInArrow(_whole_forest, "a long, b long"), "forest")
     ends = forest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
     whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
     whole = whole.where("node = set.node").groupBy("node").agg(F.first("set.tokens").alias("tokens"))  # ids can repeat
     whole = stored(whole, "candidate-sets")
 
+    # large components are split into blocks; a task gets the sets of two blocks and the pairs between them
+    size = tied.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    places = stored(tied.join(size, "component"), "places")
+    near = broadcast_up_to(places, BROADCAST)
+    block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
+    cell = lambda i, j: F.xxhash64("component", F.least(i, j), F.greatest(i, j)).alias("cell")
+    each = whole.join(near, "node").withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    each = each.select(cell(block("node"), F.col("_with")), "node", "tokens", F.lit(None).cast("long").alias("other"))
+
     def check(pairs: DataFrame) -> DataFrame:
-        a, b = (whole.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
-        tested = pairs.join(a, "a").join(b, "b").select("a", "b", _linked(similar.percent)("tokens_a", "tokens_b").alias("linked"))
-        return stored(tested, "tested-pairs")
+        asked = pairs.join(near, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", F.lit(None).cast("binary"), "b")
+        rows = each.unionAll(asked).repartition(parts, "cell").select("node", "tokens", "other")
+        return stored(rows.mapInArrow(_linked(similar.percent), "a long, b long, linked boolean"), "tested-pairs")
 
     tested = check(forest)
     groups = connected_components(tested.where("linked"))
