@@ -74,7 +74,7 @@ def broadcast_up_to(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+def small_batches(spark: SparkSession, rows: int = 250) -> None:
     """Pass at most ``rows`` rows at once to Python in this session.
 
     Jobs over whole texts call this, as the usual 10,000 long texts would take
