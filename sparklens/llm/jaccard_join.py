@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.llm.components import connected_components
-from sparklens.llm.hashing import LARGE_SLICE, Slice, mix, ngrams, running, slices, spans, unique_by_row, words
+from sparklens.llm.hashing import Slice, mix, ngrams, running, slices, spans, unique_by_row, words
 from sparklens.session import broadcast_up_to, small_batches, stored
 from sparklens.sources.tables import load
 
 #: Frequent tokens that the orders know at most; any number gives the same result.
 FREQUENT = 1 << 17
 
+#: Tokens that a task counts at once; it forgets those it then has no more than twice.
+HELD = 500_000
+
 #: Rows of one shared token that are compared in one piece, and ids that are broadcast at most.
 TILE, BROADCAST = 2048, 2_000_000
 
@@ -89,12 +92,21 @@ def shingle_sets(part: Slice, n: int) -> tuple[np.ndarray, np.ndarray]:
 def _frequent(n: int) -> Callable:
     def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        held: list[np.ndarray] = []
+
+        def count_held() -> None:
+            token, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            tokens.append(token[count > 2])
+            counts.append(count[count > 2])
+            held.clear()
+
         for batch in batches:
             rows += len(batch)
-            for part in slices(batch.column(0), LARGE_SLICE):
-                token, count = np.unique(ngrams(words(part, lower=True), n)[1], return_counts=True)
-                tokens.append(token[count > 2])
-                counts.append(count[count > 2])
+            for part in slices(batch.column(0)):
+                held.append(ngrams(words(part, lower=True), n)[1])
+                if sum(map(len, held)) > HELD:
+                    count_held()
+        count_held()
         token, which = np.unique(np.concatenate(tokens), return_inverse=True)
         count = np.bincount(which, np.concatenate(counts), minlength=len(token)).astype(np.int64)
         often = count > max(8, rows // 1000)
