@@ -367,12 +367,12 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     near = broadcast_up_to(places, BROADCAST)
     block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
     cell = lambda i, j: F.xxhash64("component", F.least(i, j), F.greatest(i, j)).alias("cell")
-    each = whole.join(near, "node").withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    each = each.select(cell(block("node"), F.col("_with")), "node", "tokens", F.lit(None).cast("long").alias("other"))
 
     def check(pairs: DataFrame) -> DataFrame:
-        asked = pairs.join(near, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", F.lit(None).cast("binary"), "b")
-        rows = each.unionAll(asked).repartition(parts, "cell").select("node", "tokens", "other")
+        asked = pairs.join(near, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", "b")
+        needed = asked.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+        each = needed.join(whole, "node").select("cell", "node", "tokens", F.lit(None).cast("long").alias("other"))
+        rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", "tokens", "other")
         return stored(rows.mapInArrow(_linked(similar.percent), "a long, b long, linked boolean"), "tested-pairs")
 
     tested = check(forest)
