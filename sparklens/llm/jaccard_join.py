@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sparklens.llm.components import connected_components
 from sparklens.llm.hashing import Slice, mix, ngrams, running, slices, spans, unique_by_row, words
@@ -285,8 +286,38 @@ def _whole_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 2])], ["a", "b"])
 
 
-def _linked(percent: int) -> Callable:
-    """Exact test of a partition's pairs; their sets are among its rows."""
+@F.arrow_udf(BinaryType())
+def _sketch(tokens: pa.Array) -> pa.Array:
+    """A set's size and a bitmap of eight bits or more for each of its tokens."""
+    out = []
+    for x in tokens.to_pylist():
+        token = mix(np.frombuffer(x, np.uint64))
+        bits = 1 << max(10, (8 * len(token)).bit_length())
+        odd = np.bincount((token & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        out.append(np.int64(len(token)).tobytes() + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes())
+    return pa.array(out, pa.binary())
+
+
+def _may_link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sketches differ in few enough bits; the longer is folded to the shorter's length."""
+    limit = (100 - percent) * int(x[0] + y[0])
+    x, y = x[1:], y[1:]
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + percent) <= limit
+
+
+def _links(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _tested(test: Callable, percent: int) -> Callable:
+    """Test a partition's pairs; their sets or sketches are among its rows."""
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
@@ -299,12 +330,7 @@ def _linked(percent: int) -> Callable:
             pair = other.is_valid()
             pairs.append(np.column_stack([node.filter(pair).to_numpy(), other.filter(pair).to_numpy()]))
         found = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
-        out = []
-        for a, b in found.tolist():
-            both = np.concatenate([sets[a], sets[b]])
-            both.sort(kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= percent * (len(both) - shared))
+        out = [test(sets[a], sets[b], percent) for a, b in found.tolist()]
         yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(out, pa.bool_())], ["a", "b", "linked"])
 
     return linked
@@ -359,7 +385,7 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
     whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
     whole = whole.where("node = set.node").groupBy("node").agg(F.first("set.tokens").alias("tokens"))  # ids can repeat
-    whole = stored(whole, "candidate-sets")
+    whole = stored(whole.withColumn("sketch", _sketch("tokens")), "candidate-sets")
 
     # large components are split into blocks; a task gets the sets of two blocks and the pairs between them
     size = tied.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -368,12 +394,17 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
     cell = lambda i, j: F.xxhash64("component", F.least(i, j), F.greatest(i, j)).alias("cell")
 
-    def check(pairs: DataFrame) -> DataFrame:
+    def test(pairs: DataFrame, column: str, rule: Callable) -> DataFrame:
         asked = pairs.join(near, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", "b")
         needed = asked.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
-        each = needed.join(whole, "node").select("cell", "node", "tokens", F.lit(None).cast("long").alias("other"))
-        rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", "tokens", "other")
-        return stored(rows.mapInArrow(_linked(similar.percent), "a long, b long, linked boolean"), "tested-pairs")
+        each = needed.join(whole.select("node", column), "node").select("cell", "node", column, F.lit(None).cast("long").alias("other"))
+        rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", column, "other")
+        return stored(rows.mapInArrow(_tested(rule, similar.percent), "a long, b long, linked boolean"), "tested-pairs")
+
+    def check(pairs: DataFrame) -> DataFrame:
+        """Sketches rule most pairs out; whole sets decide on the rest."""
+        maybe = test(pairs, "sketch", _may_link)
+        return maybe.where("not linked").unionAll(test(maybe.where("linked"), "tokens", _links))
 
     tested = check(forest)
     groups = connected_components(tested.where("linked"))
