@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def clean_items(items: Column) -> Column:
     """Non-null items, trimmed and lower-cased, empties dropped, as a sorted set."""
-    cleaned = F.transform(F.coalesce(items, F.array().cast("array<string>")), lambda x: F.lower(F.trim(x)))
+    cleaned = F.transform(F.coalesce(items, F.array().cast("array<string>")), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
     kept = F.filter(cleaned, lambda x: x.isNotNull() & (x != ""))
     return F.array_sort(F.array_distinct(kept))
 

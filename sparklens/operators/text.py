@@ -75,11 +75,13 @@ def tfidf(df: DataFrame, id_col: str, toks: Column, min_df: int = 1, max_df_shar
                                         (F.col("_w") / F.col("_norm")).alias("weight")))
 
 
-def search(weights: DataFrame, id_col: str, query_terms: Sequence[str], k: int = 100) -> DataFrame:
+def search(weights: DataFrame, id_col: str, query_terms: Sequence[str], k: int = 100, n_docs: int | None = None) -> DataFrame:
     """Cosine similarity of a query with TF-IDF documents; the k best (> 0).
 
     The query's own term counts are weighted with the documents' idf and
     L2-normalised; only documents sharing a term are touched (join on term).
+    ``n_docs`` counts all documents, also those without terms; by default only
+    documents that have weights count.
     """
     spark = weights.sparkSession
     counts: dict[str, int] = {}
@@ -89,7 +91,7 @@ def search(weights: DataFrame, id_col: str, query_terms: Sequence[str], k: int =
         return spark.createDataFrame([], f"rank int, {id_col} bigint, similarity double")
     q = spark.createDataFrame(list(counts.items()), "term string, qtf bigint")
     idf = weights.select("term", "df").distinct()
-    n_docs = weights.select(id_col).distinct().count()
+    n_docs = weights.select(id_col).distinct().count() if n_docs is None else n_docs
     qw = (q.join(idf, "term").withColumn("_qw", F.col("qtf") * (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0)))
     qnorm = qw.agg(F.sqrt(F.sum(F.col("_qw") * F.col("_qw")))).first()[0]
     if not qnorm:

@@ -145,7 +145,8 @@ def acf(df: DataFrame, by: Sequence[str], ts: str, value: str, nlags: int = 50)
     """
     w = _w(by, ts)
     whole = Window.partitionBy(*by)
-    d = df.withColumn("_d", F.col(value) - F.avg(value).over(whole))
+    d = df.withColumn("_d", F.when(F.min(value).over(whole) == F.max(value).over(whole), 0.0)
+                      .otherwise(F.col(value) - F.avg(value).over(whole)))
     prods = [(F.col("_d") * F.lag("_d", k).over(w)).alias(f"_p{k}") for k in range(nlags + 1)]
     d = d.select(*by, *prods)
     sums = d.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(nlags + 1)])

@@ -33,8 +33,8 @@ def basket_rule_mining(spark: SparkSession, root: str, min_support: float = 0.1,
     return B.association_rules(sets, n, min_confidence)
 
 
-BASKET_ENCODE_SQL = """
+BASKET_ENCODE_SQL = r"""
 SELECT basket_id, items, CAST(len(items) AS INTEGER) AS n_items FROM (
-  SELECT basket_id, list_sort(list_distinct(list_filter(list_transform(coalesce(items, []), lambda x: lower(trim(x))),
+  SELECT basket_id, list_sort(list_distinct(list_filter(list_transform(coalesce(items, []), lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))),
          lambda x: x IS NOT NULL AND x <> ''))) AS items FROM baskets)
 """

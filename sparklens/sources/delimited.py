@@ -53,7 +53,9 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, widths: Mappi
     full = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
     df = (spark.read.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT).schema(full).csv(path))
-    df = df.withColumn("parse_error", F.col(CORRUPT).isNotNull())
+    # Spark parses only the columns that a query uses; the second term, never true, uses all
+    unused = F.pmod(F.hash(*[F.col(f"`{f.name}`") for f in schema.fields]), F.lit(1)) > 0
+    df = df.withColumn("parse_error", F.col(CORRUPT).isNotNull() | unused)
     if widths:
         df = df.withColumns({c: F.substring(c, 1, w) for c, w in widths.items()})
     return df

@@ -69,7 +69,7 @@ def comment_stream_hourly_counts(spark: SparkSession, root: str, base: str | Non
     checkpoint.
     """
     base = base or scratch_path(spark, "comment-hourly")
-    ts = F.try_to_timestamp(F.col("publishedAt"))
+    ts = F.to_utc_timestamp(F.try_to_timestamp(F.col("publishedAt")), F.current_timezone())
 
     def run(kind: str, col: str) -> KeyedStore:
         store = KeyedStore(spark, f"{base}/{kind}", ["videoId", "hour_start"])
