@@ -15,12 +15,16 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05
     A line is boilerplate if more than ``ratio`` of the host's pages have it,
     and at least ``least`` pages. A host therefore has at most 1 / ratio times
     the lines of its average page. Lines without a visible character never
-    count. Pages without a host form a host of their own.
+    count. Pages without a host form a host of their own. Copies of one text
+    count as one page of their host; otherwise a page with many copies would
+    make all of its own lines boilerplate.
     """
     site = F.coalesce(F.col(host).cast("string"), F.lit(""))
-    pages = docs.select(site.alias("host"), F.explode_outer(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    counts = pages.where(F.trim("line") != "").groupBy("host", F.xxhash64("line").alias("line")).agg(F.count("*").alias("pages"))
-    totals = docs.groupBy(site.alias("host")).agg(F.count("*").alias("total"))
+    visible = F.filter(F.array_distinct(F.split("text", "\n")), lambda line: F.trim(line) != "")
+    copies = docs.select(site.alias("host"), F.xxhash64("text").alias("page"), F.transform(visible, lambda line: F.xxhash64(line)).alias("lines"))
+    pages = copies.groupBy("host", "page").agg(F.first("lines").alias("lines"))
+    counts = pages.select("host", F.explode_outer("lines").alias("line")).where("line is not null").groupBy("host", "line").agg(F.count("*").alias("pages"))
+    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
     often = counts.where(F.col("pages") >= least).join(totals, "host").where(F.col("pages") > ratio * F.col("total"))
     return often.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
@@ -44,5 +48,5 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.05,
 
 
 def site_line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without the lines on more than a twentieth of their source's pages."""
+    """Documents without the lines on more than a twentieth of their source's distinct pages."""
     return drop_boilerplate(load(spark, root, "documents"))

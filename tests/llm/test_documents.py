@@ -135,6 +135,13 @@ def test_boilerplate_lines(spark):
     assert out[2].text == "story 2" and out[50].text is None and out[51].text == "Menu" and out[52].text == ""
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "A long story\nin two lines"
+    made = [(i, f"Menu\n{story}" if i < 30 else f"Menu\nstory {i}") for i in range(60)]
+    out = drop_boilerplate(spark.createDataFrame(made, "doc_id long, text string").selectExpr("*", "'a' as source")).collect()
+    assert {r.doc_id: r.text for r in out} == {i: story if i < 30 else f"story {i}" for i in range(60)}
+
+
 def test_contaminated_passages(spark, rows):
     item = "the quick brown fox jumps over the lazy dog while twelve grey cats sleep on a warm stone wall"
     made = [(1, f"Before, {item.upper()}! after"), (2, item.replace("fox", "cow")), (3, None), (4, "the quick brown fox jumps"), (5, item), (5, item)]
