@@ -15,6 +15,7 @@ from sparklens.llm.jaccard_join import Similarity, similar_groups
 from sparklens.llm.line_dedup import drop_boilerplate
 from sparklens.llm.packing import pack_documents, plan_packing
 from sparklens.llm.quality import document_quality
+from sparklens.llm.secret_scans import secret_candidates
 from sparklens.llm.substring_dedup import COVER, PERIOD, drop_repeated_passages
 from sparklens.llm.token_counts import token_count
 from sparklens.llm.tokenizer import default_vocabulary
@@ -142,6 +143,16 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.doc_id: r.text for r in out} == {i: story if i < 30 else f"story {i}" for i in range(60)}
 
 
+def test_every_long_run_is_a_candidate(spark):
+    # all keys and ids are made up for this test
+    key, other, plain = "Zk3" * 8, "9fA_" * 5, "onlylettersinthisrun"
+    texts = [f'{{"id":"{plain}","secret":"{key}","etag":"{other}"}}', f"see https://a.example/?token={key}&x=1&token={key} {other}", f"{plain} short1", None]
+    found = secret_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'src' as path")).collect()
+    assert sorted((r.doc_id, r.place, r.run, r.candidate) for r in found) == [(0, 0, 1, key), (0, 0, 2, other), (1, 1, 0, key), (1, 1, 1, key), (1, 2, 0, other)]
+    signs = {r.run: (r.secret_word, r.harmless_word) for r in found if r.doc_id == 0}
+    assert signs == {1: (1, 0), 2: (0, 1)}
+
+
 def test_contaminated_passages(spark, rows):
     item = "the quick brown fox jumps over the lazy dog while twelve grey cats sleep on a warm stone wall"
     made = [(1, f"Before, {item.upper()}! after"), (2, item.replace("fox", "cow")), (3, None), (4, "the quick brown fox jumps"), (5, item), (5, item)]
