@@ -1,16 +1,15 @@
 """Finding benchmark passages in documents, with SQL functions only.
 
-Windows as long as a benchmark item get a SimHash. Its blocks look up the
-items within a Hamming radius, and the exact weighted similarity of five-word
-shingles decides.
+An item's rarest five-word shingles look up the windows that can be similar
+enough, and the exact weighted similarity of all their shingles decides. This
+lookup misses no similar window, which lookups by fingerprints can't promise.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklens.session import broadcast_up_to, stored
@@ -18,9 +17,6 @@ from sparklens.sources.tables import load
 
 SHINGLE = 5
 
-#: A fingerprint has 64 bits in 8 blocks; within RADIUS bits, one block differs in one bit at most.
-BLOCKS, RADIUS = 8, 15
-
 #: Document ids that are broadcast at most.
 BROADCAST = 2_000_000
 
@@ -38,16 +34,16 @@ def _shingled(rows: DataFrame, key: str) -> DataFrame:
     return runs.select(key, F.slice("runs", F.lit(1), F.col("size")).alias("shingles"))
 
 
-def _simhash(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Fingerprint and total weight of each key's shingles (columns shingle, weight)."""
-    bit = lambda i: F.sum(F.when(F.getbit("shingle", F.lit(i)) == 1, F.col("weight")).otherwise(-F.col("weight")))
-    sums = rows.groupBy(*key).agg(F.sum("weight").alias("total"), *[bit(i).alias(f"_{i}") for i in range(64)])
-    mark = lambda i: F.when(F.col(f"_{i}") > 0, F.lit((1 << i) - (1 << 64 if i == 63 else 0))).otherwise(F.lit(0).cast("long"))
-    return sums.select(*key, "total", reduce(lambda a, b: a.bitwiseOR(b), [mark(i) for i in range(64)]).alias("print"))
-
+def _rarest(known: DataFrame, similarity: float) -> DataFrame:
+    """Shingles of which a window has one at least if it is similar to the item: shingle, item_id, item_total.
 
-def _block(i: int) -> Column:
-    return F.shiftrightunsigned("print", 8 * i).bitwiseAND(F.lit(255))
+    They are the heaviest ones that weigh more than 1 - ``similarity`` of the
+    item together. A window without any of them shares too little with it.
+    """
+    item = Window.partitionBy("item_id")
+    before = F.sum("weight").over(item.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("weight")
+    ranked = known.select("item_id", "shingle", before.alias("before"), F.sum("weight").over(item).alias("item_total"))
+    return ranked.where(F.col("before") <= (1 - similarity + 1e-8) * F.col("item_total")).select("shingle", "item_id", "item_total")
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -59,9 +55,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
     null, match nothing. Repeated items are found once for each item_id.
 
     Only windows that have a shingle in common with the item at its place are
-    fingerprinted; others that match share one at a shifted place, and the
-    window at the right place is among those. The benchmark is stored, so
-    Spark knows its size when it plans the lookups.
+    compared; others that match share one at a shifted place, and the window at
+    the right place is among those. The benchmark is stored, so Spark knows its
+    size when it plans the lookups.
     """
     items = _shingled(benchmark.where("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text")), "item_id")
     items = items.select("item_id", F.size("shingles").alias("size"), F.posexplode_outer("shingles").alias("at", "shingle")).where("shingle is not null")
@@ -78,24 +74,20 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
     windows = hits.select("doc_id", F.greatest(F.col("place") - F.col("s.at"), F.lit(0)).alias("start"), F.col("s.size").alias("size")).distinct()
     windows = stored(windows.where("doc_id is not null"), "windows")
 
-    # the fingerprints of these windows, and of the items
+    # the weighted shingles of these windows, and of the items
     hit = stored(windows.select("doc_id").distinct(), "window-documents")
     texts = _shingled(docs.select("doc_id", "text").join(broadcast_up_to(hit, BROADCAST), "doc_id"), "doc_id")
     key = ["doc_id", "start", "size"]
     inside = texts.join(windows, "doc_id").select(*key, F.array_distinct(F.slice("shingles", F.col("start") + 1, F.col("size"))).alias("shingles"))
     inside = inside.distinct().select(*key, F.explode_outer("shingles").alias("shingle")).join(weights, "shingle", "left")
     inside = stored(inside.select(*key, "shingle", F.coalesce("weight", F.lit(unknown)).alias("weight")), "window-shingles")
-    known = items.select("item_id", "shingle", "weight").distinct()
-    flips = F.array(*[F.lit(x) for x in (0, *(1 << i for i in range(8)))])
-    blocks = lambda values: F.explode(F.array(*[F.struct(F.lit(i).alias("block"), values(_block(i)).alias("value")) for i in range(BLOCKS)])).alias("at")
-    of_items = _simhash(known, ["item_id"]).select("item_id", F.col("total").alias("item_total"), F.col("print").alias("item_print"), blocks(lambda v: F.transform(flips, lambda f: v.bitwiseXOR(f.cast("long")))))
-    of_items = stored(of_items.select("item_id", "item_total", "item_print", "at.block", F.explode("at.value").alias("value")), "benchmark-blocks")
-    of_windows = _simhash(inside, key).select(*key, "total", "print", blocks(lambda v: v)).select(*key, "total", "print", "at.*")
-    near = of_windows.join(of_items, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    near = near.select(*key, "total", "item_id", "item_total").distinct()
+    known = stored(items.select("item_id", "shingle", "weight").distinct(), "benchmark-weights")
+    near = inside.join(stored(_rarest(known, similarity), "benchmark-rarest"), "shingle").select(*key, "item_id", "item_total").distinct()
 
     # exact similarity of what is left
-    both = near.join(inside.select(*key, "shingle"), key).join(known, ["item_id", "shingle"]).groupBy(*key, "item_id").agg(F.sum("weight").alias("both"), F.first("total").alias("total"), F.first("item_total").alias("item_total"))
+    shared = known.select("item_id", "shingle", F.col("weight").alias("shared"))
+    pairs = near.join(inside, key).join(shared, ["item_id", "shingle"], "left")
+    both = pairs.groupBy(*key, "item_id").agg(F.sum("shared").alias("both"), F.sum("weight").alias("total"), F.first("item_total").alias("item_total"))
     alike = both.withColumn("similarity", F.col("both") / (F.col("total") + F.col("item_total") - F.col("both"))).where(F.col("similarity") >= similarity - 1e-9)
     best = alike.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"), "size")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), (F.col("best.size") + SHINGLE - 1).alias("n_words"), "best.similarity")

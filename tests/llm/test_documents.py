@@ -161,6 +161,15 @@ def test_contaminated_passages(spark, rows):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 9), (5, 9)}
 
 
+def test_every_window_similar_enough_is_found(spark):
+    words = [f"w{k}" for k in range(50)]
+    made = [(i, " ".join([*words[:24], f"other{i}", *words[25:]])) for i in range(400)]
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = contaminated_passages(spark.createDataFrame(made, "doc_id long, text string"), bench).collect()
+    assert {r.doc_id for r in found} == set(range(400))
+    assert all(r.similarity == pytest.approx(41 / 51) for r in found)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for out in (similar_groups(none), drop_repeated_passages(none), pack_documents(none), compare_edits(none), drop_boilerplate(none)):
