@@ -8,13 +8,14 @@ vocabulary work is grouping and joining rather than dense matrices.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
 from sparklens.functions import text as T
 
@@ -228,20 +229,25 @@ def embed_with_encoder(df: DataFrame, text: str, encode: Callable[[list[str]], n
 
     Within each batch, texts are sorted by length so similar lengths share a
     model call, and results are put back in row order. The encoder returns
-    one pooled vector per text.
+    one pooled vector per text. Texts of more than ``max_chars`` are encoded in
+    pieces, cut before white space where possible; their vector is the mean of
+    the pieces' vectors, weighted by length.
     """
-    schema = df.schema.add(out, "array<float>")
+    schema = StructType([*df.schema.fields, StructField(out, ArrayType(FloatType()))])
+    piece = re.compile(rf"(?s).{{1,{max_chars}}}(?=\s|\Z)|.{{1,{max_chars}}}")
 
     def run(it):
         for pdf in it:
-            texts = pdf[text].fillna("").str.slice(0, max_chars).tolist()
-            order = np.argsort([len(t) for t in texts], kind="stable")
-            vecs = [None] * len(texts)
-            for s in range(0, len(order), batch_size):
-                idx = order[s:s + batch_size]
-                emb = encode([texts[i] for i in idx])
-                for j, i in enumerate(idx):
-                    vecs[i] = np.asarray(emb[j], dtype=np.float32).tolist()
+            texts = pdf[text].fillna("").tolist()
+            pieces = [(i, p) for i, t in enumerate(texts) for p in piece.findall(t) or [""]]
+            pieces.sort(key=lambda x: len(x[1]))
+            sums = [0.0] * len(texts)
+            for s in range(0, len(pieces), batch_size):
+                some = pieces[s:s + batch_size]
+                emb = encode([p for _, p in some])
+                for (i, p), vec in zip(some, emb, strict=True):
+                    sums[i] = sums[i] + np.asarray(vec, dtype=np.float64) * (len(p) / len(texts[i]) if p else 1.0)
+            vecs = [v.astype(np.float32).tolist() for v in sums]
             yield pdf.assign(**{out: vecs})
 
     return df.mapInPandas(run, schema)

@@ -116,3 +116,14 @@ def test_tfidf_vectors_carry_the_tfidf_weights(spark, small_root):
 def test_topic_trend_shares(spark, small_root):
     t = C.comment_topic_trend(spark, small_root).toPandas()
     assert np.allclose(t.groupby("week_start").share.sum(), 1.0)
+
+
+def test_encoder_sees_the_whole_text(spark):
+    def encode(texts):
+        assert max(map(len, texts)) <= 10
+        return np.array([[t.count("a") / max(1, len(t)), 1.0] for t in texts])
+
+    made = ["aaaa bbbb bbbb aaaa", "b" * 25 + "a" * 5, "a b", "", None]
+    out = X.embed_with_encoder(spark.createDataFrame(list(enumerate(made)), "id long, text string"), "text", encode, batch_size=2, max_chars=10)
+    want = [[(t or "").count("a") / max(1, len(t or "")), 1.0] for t in made]
+    np.testing.assert_allclose([r.embedding for r in out.orderBy("id").collect()], want, rtol=1e-6)
