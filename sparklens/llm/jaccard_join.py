@@ -245,10 +245,10 @@ def _close_pairs(percent: int, forest: bool) -> Callable:
     """
 
     def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["tile", "node", "size", "bits", "other", "component"]
-        rows = pa.Table.from_batches(batches, pa.schema(zip(names, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()), strict=True))).combine_chunks()
-        if not len(rows):
+        held = [batch for batch in batches if len(batch)]
+        if not held:
             return
+        rows = pa.Table.from_batches(held).combine_chunks()
         tile, node, size, component = (rows.column(i).to_numpy() for i in (0, 1, 2, 5))
         other = rows.column(4).to_numpy()
         order = np.lexsort((node, size, tile))
@@ -336,6 +336,73 @@ def _tested(test: Callable, percent: int) -> Callable:
     return linked
 
 
+def _first_tiles(shared: DataFrame) -> DataFrame:
+    """Each node twice: with others that have its smallest shared token, and with others that have its largest.
+
+    A frequent token's nodes are dealt into tiles of bounded size, differently
+    for both tokens, so two tiles of one group meet through their nodes.
+    """
+    tokens = shared.groupBy("node", "size").agg(F.array_distinct(F.array(F.min("token"), F.max("token"))).alias("tokens"))
+    tokens = tokens.select("node", "size", F.posexplode("tokens").alias("turn", "token"))
+    many = tokens.groupBy("token").agg(F.ceil(F.count("*") / TILE).alias("parts")).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("node", "turn"), F.col("parts")), F.lit(0))
+    return tokens.join(many, "token", "left").select(F.xxhash64("token", part).alias("tile"), "node", "size", F.col("node").alias("component"))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Tiles in which all nodes meet that share a token and are in different components.
+
+    ``placed`` has token, node, size and component. Tokens of one component
+    need no tile. Most nodes of a frequent token are in one component, which
+    needn't be compared within itself: its nodes meet only the others.
+    """
+    tokens = placed.groupBy("token").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_ = placed.join(tokens.select("token", "nodes"), "token")
+    few = open_.where(F.col("nodes") <= TILE).select(F.xxhash64("token").alias("tile"), "node", "size", "component")
+
+    many = open_.where(F.col("nodes") > TILE)
+    counts = many.groupBy("token", "component").agg(F.count("*").alias("n"))
+    counts = counts.groupBy("token").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    parts = lambda n: F.ceil(n / TILE).cast("int")
+    many = many.join(counts.select("token", F.col("main.component").alias("main"), parts(F.col("main.n")).alias("mains"), parts(F.col("n") - F.col("main.n")).alias("others")), "token")
+    every = lambda n, tile: F.transform(F.sequence(F.lit(0), F.col(n) - 1), tile)
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    among = F.concat(
+        every("mains", lambda i: F.xxhash64("token", i, own("others"))),
+        every("others", lambda i: F.xxhash64("token", F.lit(-1), F.least(i, own("others")), F.greatest(i, own("others")))),
+    )
+    tiles = F.when(F.col("component") == F.col("main"), every("others", lambda i: F.xxhash64("token", own("mains"), i))).otherwise(among)
+    return few.unionAll(many.select(F.explode(tiles).alias("tile"), "node", "size", "component"))
+
+
+def _checked(docs: DataFrame, members: DataFrame, pairs: DataFrame, similar: Similarity) -> DataFrame:
+    """Whether each pair (a, b) of nodes is linked. Sketches rule most pairs out; whole sets decide on the rest."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
+    whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
+    whole = whole.where("node = set.node").groupBy("node").agg(F.first("set.tokens").alias("tokens"))  # ids can repeat
+    whole = stored(whole.withColumn("sketch", _sketch("tokens")), "candidate-sets")
+
+    # large components are split into blocks; a task gets the sets of two blocks and the pairs between them
+    tied = connected_components(pairs)
+    size = tied.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    places = stored(tied.join(size, "component"), "places")
+    near = broadcast_up_to(places, BROADCAST)
+    block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
+    cell = lambda i, j: F.xxhash64("component", F.least(i, j), F.greatest(i, j)).alias("cell")
+
+    def test(pairs: DataFrame, column: str, rule: Callable) -> DataFrame:
+        asked = pairs.join(near, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", "b")
+        needed = asked.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+        each = needed.join(whole.select("node", column), "node").select("cell", "node", column, F.lit(None).cast("long").alias("other"))
+        rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", column, "other")
+        return stored(rows.mapInArrow(_tested(rule, similar.percent), "a long, b long, linked boolean"), "tested-pairs")
+
+    maybe = test(pairs, "sketch", _may_link)
+    return maybe.where("not linked").unionAll(test(maybe.where("linked"), "tokens", _links))
+
+
 def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
     """Groups of similar documents: doc_id, n_shingles and component_id.
 
@@ -362,54 +429,29 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     other = stored(shared_tokens(alive, "last", similar.percent).groupBy("node").agg(F.bit_or(bit).alias("other")), "candidates")
     info = described.select("node", "bits").join(broadcast_up_to(other, BROADCAST), "node").groupBy("node", "other").agg(F.max("bits").alias("bits"))
 
-    # what is compared: the nodes of each shared token, in tiles of bounded size
-    count = shared.groupBy("token").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiles = shared.join(count, "token").withColumn("_part", part).withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = tiles.select(F.xxhash64("token", F.least("_part", "_with"), F.greatest("_part", "_with")).alias("tile"), "node", "size")
-    posts = stored(tiles.join(info, "node").select("tile", "node", "size", "bits", "other"), "posts")
-
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def close(rows: DataFrame, forest: bool) -> DataFrame:
-        return rows.select("tile", "node", "size", "bits", "other", "component").repartition(parts, "tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
+    def close(tiles: DataFrame, forest: bool) -> DataFrame:
+        """Pairs that may be linked, among the nodes of each tile."""
+        rows = tiles.join(info, "node").select("tile", "node", "size", "bits", "other", "component")
+        return rows.repartition(parts, "tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
+
+    def check(pairs: DataFrame) -> DataFrame:
+        return _checked(docs, members, pairs, similar)
 
-    # every node with a close one is in the forest; only these need their whole sets
-    forest = stored(close(posts.withColumn("component", F.col("node")), forest=True), "pairs")
+    # most of a group meets under its nodes' smallest or largest shared token, so their closest pairs come first
+    forest = stored(close(_first_tiles(shared), forest=True), "pairs")
     tied = connected_components(forest)
     deals = forest.join(tied, F.col("a") == F.col("node"))
     count = deals.groupBy("component").agg(F.ceil(F.count("*") / (10 * PAIRS)).alias("deals"))
     deals = deals.join(count, "component").withColumn("deal", F.xxhash64("component", F.pmod(F.xxhash64("a"), "deals")))
     forest = stored(deals.select("apart", "a", "b", "deal").repartition(parts, "deal").select("apart", "a", "b").mapInArrow(_whole_forest, "a long, b long"), "forest")
-    ends = forest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
-    whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
-    whole = whole.where("node = set.node").groupBy("node").agg(F.first("set.tokens").alias("tokens"))  # ids can repeat
-    whole = stored(whole.withColumn("sketch", _sketch("tokens")), "candidate-sets")
-
-    # large components are split into blocks; a task gets the sets of two blocks and the pairs between them
-    size = tied.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    places = stored(tied.join(size, "component"), "places")
-    near = broadcast_up_to(places, BROADCAST)
-    block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
-    cell = lambda i, j: F.xxhash64("component", F.least(i, j), F.greatest(i, j)).alias("cell")
-
-    def test(pairs: DataFrame, column: str, rule: Callable) -> DataFrame:
-        asked = pairs.join(near, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", "b")
-        needed = asked.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
-        each = needed.join(whole.select("node", column), "node").select("cell", "node", column, F.lit(None).cast("long").alias("other"))
-        rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", column, "other")
-        return stored(rows.mapInArrow(_tested(rule, similar.percent), "a long, b long, linked boolean"), "tested-pairs")
-
-    def check(pairs: DataFrame) -> DataFrame:
-        """Sketches rule most pairs out; whole sets decide on the rest."""
-        maybe = test(pairs, "sketch", _may_link)
-        return maybe.where("not linked").unionAll(test(maybe.where("linked"), "tokens", _links))
-
     tested = check(forest)
     groups = connected_components(tested.where("linked"))
-    rest = posts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = check(close(rest, forest=False).select("a", "b").join(tested, ["a", "b"], "left_anti"))
+
+    # then every token whose nodes are still in different components
+    rest = stored(_tiles(shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))), "tiles")
+    more = check(stored(close(rest, forest=False).select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs"))
     if more.where("linked").head(1):
         groups = connected_components(tested.unionAll(more).where("linked"))
 

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+from sparklens.llm import jaccard_join, substring_dedup
 from sparklens.llm.decontamination import contaminated_passages
 from sparklens.llm.fingerprints import compare_edits, fingerprint, read_fingerprint
 from sparklens.llm.jaccard_join import Similarity, similar_groups
@@ -92,6 +93,29 @@ def test_repeated_passages(docs, rows):
     assert any(r[3] for r in want)
 
 
+def test_repetitive_texts_lose_only_what_others_have(spark):
+    again, once = " ".join(["na"] * 400), " ".join(f"w{k}" for k in range(60))
+    texts = {3: f"{again} batman", 5: again, 7: f"{once} x {once}", 8: f"y {once} {once}", 9: None}
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {3: (texts[3], 0), 5: ("", 400), 7: (texts[7], 0), 8: ("y", 120), 9: ("", 0)}
+
+
+def test_a_repeated_window_is_asked_once():
+    value, doc = np.full(5000, 7, np.uint64), np.repeat([1, 2], 2500)
+    asked = substring_dedup._ask(value, doc, np.arange(5000) % 2500, first=True)
+    assert asked.column("doc_id").to_pylist() == [1, 2] and asked.column("known").to_pylist() == [False, True]
+
+
+def test_groups_larger_than_a_tile(spark, monkeypatch):
+    """Near copies (made up) of two texts that share a passage; a token's nodes fill many tiles."""
+    monkeypatch.setattr(jaccard_join, "TILE", 6)
+    words = [[f"{x}{k}" for k in range(60)] for x in "ab"]
+    rows = [(i, " ".join([*words[i % 2][: i % 50], f"new{i}", *words[i % 2][i % 50 + 1 :], *words[0][:12]])) for i in range(150)]
+    rows += [(200 + i, " ".join([*words[0][:9], *(f"own{i}-{k}" for k in range(60))])) for i in range(12)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == _groups(rows, 5, 80)
+
+
 def test_token_counts_and_packing(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(default_vocabulary())
