@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from sparklens.llm.components import connected_components
 from sparklens.llm.hashing import Slice, mix, ngrams, running, slices, spans, unique_by_row, words
@@ -32,13 +31,13 @@ HELD = 500_000
 #: Rows of one shared token that are compared in one piece, and ids that are broadcast at most.
 TILE, BROADCAST = 2048, 2_000_000
 
-#: Pairs held before they are reduced.
-PAIRS = 200_000
+#: Pairs held before they are reduced, and 64-bit words of bitmaps compared at once.
+PAIRS, COMPARED = 200_000, 1 << 19
 
 #: Sets of one component that are brought together.
 BLOCK = 1024
 
-_BITS = 1024
+_LEAST_BITS = 256
 
 
 @dataclass(frozen=True)
@@ -136,6 +135,15 @@ def _identity(size: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     return mix(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64)
 
 
+def _bitmaps(size: np.ndarray, row: np.ndarray, mixed: np.ndarray) -> list[bytes]:
+    """A bitmap for each set, of two bits or more for each token: those bits are set that an odd number of tokens falls on."""
+    bits = np.int64(1) << np.ceil(np.log2(np.maximum(2 * size, _LEAST_BITS))).astype(np.int64)
+    ends = np.cumsum(bits)
+    at = (ends - bits)[row] + (mixed & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(at, minlength=bits.sum()) & 1).astype(np.uint8), bitorder="little")
+    return [odd[a:b].tobytes() for a, b in zip((ends - bits) // 8, ends // 8, strict=True)]
+
+
 def _describe(similar: Similarity, order: Order) -> Callable:
     """Size, identity, first tokens in both orders and a bitmap of each document's set."""
 
@@ -148,8 +156,7 @@ def _describe(similar: Similarity, order: Order) -> Callable:
             mixed = mix(token)
             nodes.append(_identity(size, mixed))
             sizes.append(size)
-            odd = np.bincount(row * _BITS + (mixed % np.uint64(_BITS)).astype(np.int64), minlength=part.rows * _BITS) & 1
-            bits += [x.tobytes() for x in np.packbits(odd.astype(np.uint8).reshape(part.rows, _BITS), axis=1)]
+            bits += _bitmaps(size, row, mixed)
             first += _cut(part.rows, *order.first(row, token, similar.prefix(size)))
             row, token = order.first(row, token, similar.prefix(size), down=True)
             last += _cut(part.rows, row[::-1], token[::-1])
@@ -217,16 +224,16 @@ def _root(parent: dict[int, int], x: int) -> int:
     return x
 
 
-def _reduced(found: list[np.ndarray], forest: bool) -> np.ndarray:
-    """Distinct (distance, a, b), closest first; with ``forest``, only those that tie new nodes together."""
+def _reduced(found: list[np.ndarray], group: Callable | None) -> np.ndarray:
+    """Distinct (distance, a, b), closest first; with ``group``, which names nodes' groups, only those that tie new groups together."""
     pairs = np.concatenate([np.zeros((0, 3), np.int64), *found])
     pairs = pairs[np.lexsort((pairs[:, 2], pairs[:, 1], pairs[:, 0]))]
     pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(1))[: len(pairs)]]
-    if not forest:
+    if group is None:
         return pairs
     parent: dict[int, int] = {}
     chosen = np.zeros(len(pairs), bool)
-    for i, (a, b) in enumerate(zip(pairs[:, 1].tolist(), pairs[:, 2].tolist(), strict=True)):
+    for i, (a, b) in enumerate(zip(group(pairs[:, 1]).tolist(), group(pairs[:, 2]).tolist(), strict=True)):
         a, b = _root(parent, a), _root(parent, b)
         if a != b:
             parent[b] = a
@@ -234,13 +241,39 @@ def _reduced(found: list[np.ndarray], forest: bool) -> np.ndarray:
     return pairs[chosen]
 
 
+class _Compared:
+    """Bitmaps of several lengths; the longer of two is folded to the other's length."""
+
+    def __init__(self, bits: list[bytes]):
+        self.words = np.array([len(x) // 8 for x in bits], np.int64)
+        self.place = np.zeros(len(bits), np.int64)
+        self.tables = {}
+        for n in np.unique(self.words).tolist():
+            at = np.flatnonzero(self.words == n)
+            self.place[at] = np.arange(len(at))
+            self.tables[n] = np.frombuffer(b"".join([bits[i] for i in at]), np.uint64).reshape(-1, n)
+
+    def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bits in which the bitmaps of rows a and b differ."""
+        out = np.zeros(len(a), np.int64)
+        kinds = self.words[a] << 32 | self.words[b]
+        for kind in np.unique(kinds).tolist():
+            n, m = kind >> 32, kind & 0xFFFFFFFF
+            same, least = np.flatnonzero(kinds == kind), min(n, m)
+            for at in np.array_split(same, len(same) * max(n, m) // COMPARED + 1):
+                x, y = self.tables[n][self.place[a[at]]], self.tables[m][self.place[b[at]]]
+                x, y = (np.bitwise_xor.reduce(z.reshape(len(at), -1, least), axis=1) if z.shape[1] > least else z for z in (x, y))
+                out[at] = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+        return out
+
+
 def _close_pairs(percent: int, forest: bool) -> Callable:
     """Pairs of nodes within a tile that may be linked.
 
     Bits in which two bitmaps differ are at most the tokens in which the sets
     differ, so a pair with too many can't be linked. Pairs of one group are
     left out, as are pairs without a common token in the other order. With
-    ``forest``, the closest pairs that tie a partition's nodes together are
+    ``forest``, the closest pairs that tie a partition's groups together are
     enough.
     """
 
@@ -253,23 +286,25 @@ def _close_pairs(percent: int, forest: bool) -> Callable:
         other = rows.column(4).to_numpy()
         order = np.lexsort((node, size, tile))
         tile, node, size, component, other = tile[order], node[order], size[order], component[order], other[order]
-        bits = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint64).reshape(len(rows), -1)[order]
+        known, which = np.unique(node, return_index=True)
+        group = (lambda nodes: component[which[np.searchsorted(known, nodes)]]) if forest else None
+        bits = _Compared(rows.column(3).take(pa.array(order)).to_pylist())
         found, shift = [], 1
         at = np.flatnonzero(tile[1:] == tile[:-1])
         while len(at):
             near = at[(100 * size[at] >= percent * size[at + shift]) & (component[at] != component[at + shift])]
             for part in np.array_split(near, len(near) // 100_000 + 1):
                 part = part[(other[part] & other[part + shift]) != 0]
-                apart = np.bitwise_count(bits[part] ^ bits[part + shift]).sum(1, dtype=np.int64)
+                apart = bits.apart(part, part + shift)
                 fits = apart * (100 + percent) <= (100 - percent) * (size[part] + size[part + shift])
                 part = part[fits]
                 found.append(np.column_stack([apart[fits], np.minimum(node[part], node[part + shift]), np.maximum(node[part], node[part + shift])]))
                 if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
-                    found = [_reduced(found, forest)]
+                    found = [_reduced(found, group)]
             shift += 1
             at = at[at + shift < len(tile)]
             at = at[tile[at] == tile[at + shift]]
-        pairs = _reduced(found, forest)
+        pairs = _reduced(found, group)
         yield pa.record_batch([pa.array(pairs[:, i]) for i in range(3)], ["apart", "a", "b"])
 
     return close
@@ -281,34 +316,11 @@ def _whole_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         found.append(np.column_stack([batch.column(i).to_numpy() for i in range(3)]))
         if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
-            found = [_reduced(found, forest=True)]
-    pairs = _reduced(found, forest=True)
+            found = [_reduced(found, np.asarray)]
+    pairs = _reduced(found, np.asarray)
     yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 2])], ["a", "b"])
 
 
-@F.arrow_udf(BinaryType())
-def _sketch(tokens: pa.Array) -> pa.Array:
-    """A set's size and a bitmap of eight bits or more for each of its tokens."""
-    out = []
-    for x in tokens.to_pylist():
-        token = mix(np.frombuffer(x, np.uint64))
-        bits = 1 << max(10, (8 * len(token)).bit_length())
-        odd = np.bincount((token & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-        out.append(np.int64(len(token)).tobytes() + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes())
-    return pa.array(out, pa.binary())
-
-
-def _may_link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether two sketches differ in few enough bits; the longer is folded to the shorter's length."""
-    limit = (100 - percent) * int(x[0] + y[0])
-    x, y = x[1:], y[1:]
-    while len(x) > len(y):
-        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
-    while len(y) > len(x):
-        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
-    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) * (100 + percent) <= limit
-
-
 def _links(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     both = np.concatenate([x, y])
     both.sort(kind="stable")
@@ -316,8 +328,8 @@ def _links(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def _tested(test: Callable, percent: int) -> Callable:
-    """Test a partition's pairs; their sets or sketches are among its rows."""
+def _tested(percent: int) -> Callable:
+    """Test a partition's pairs; their sets are among its rows."""
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
@@ -330,7 +342,7 @@ def _tested(test: Callable, percent: int) -> Callable:
             pair = other.is_valid()
             pairs.append(np.column_stack([node.filter(pair).to_numpy(), other.filter(pair).to_numpy()]))
         found = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
-        out = [test(sets[a], sets[b], percent) for a, b in found.tolist()]
+        out = [_links(sets[a], sets[b], percent) for a, b in found.tolist()]
         yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(out, pa.bool_())], ["a", "b", "linked"])
 
     return linked
@@ -376,31 +388,25 @@ def _tiles(placed: DataFrame) -> DataFrame:
 
 
 def _checked(docs: DataFrame, members: DataFrame, pairs: DataFrame, similar: Similarity) -> DataFrame:
-    """Whether each pair (a, b) of nodes is linked. Sketches rule most pairs out; whole sets decide on the rest."""
+    """Whether each pair (a, b) of nodes is linked, by their whole sets."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
     whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
     whole = whole.where("node = set.node").groupBy("node").agg(F.first("set.tokens").alias("tokens"))  # ids can repeat
-    whole = stored(whole.withColumn("sketch", _sketch("tokens")), "candidate-sets")
+    whole = stored(whole, "candidate-sets")
 
     # large components are split into blocks; a task gets the sets of two blocks and the pairs between them
     tied = connected_components(pairs)
     size = tied.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    places = stored(tied.join(size, "component"), "places")
-    near = broadcast_up_to(places, BROADCAST)
+    places = broadcast_up_to(stored(tied.join(size, "component"), "places"), BROADCAST)
     block = lambda node: F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
     cell = lambda i, j: F.xxhash64("component", F.least(i, j), F.greatest(i, j)).alias("cell")
-
-    def test(pairs: DataFrame, column: str, rule: Callable) -> DataFrame:
-        asked = pairs.join(near, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", "b")
-        needed = asked.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
-        each = needed.join(whole.select("node", column), "node").select("cell", "node", column, F.lit(None).cast("long").alias("other"))
-        rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", column, "other")
-        return stored(rows.mapInArrow(_tested(rule, similar.percent), "a long, b long, linked boolean"), "tested-pairs")
-
-    maybe = test(pairs, "sketch", _may_link)
-    return maybe.where("not linked").unionAll(test(maybe.where("linked"), "tokens", _links))
+    asked = pairs.join(places, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", "b")
+    needed = asked.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+    each = needed.join(whole, "node").select("cell", "node", "tokens", F.lit(None).cast("long").alias("other"))
+    rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", "tokens", "other")
+    return stored(rows.mapInArrow(_tested(similar.percent), "a long, b long, linked boolean"), "tested-pairs")
 
 
 def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
@@ -412,7 +418,8 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     the same component.
 
     Equal sets are one node from the start. The closest candidates are checked
-    exactly first; then all candidates that are still in different components.
+    exactly first, then the closest between components that these leave apart,
+    at last all candidates that are still in different components.
     So no link between components is missed, while the many pairs inside a
     large group need no check.
     """
@@ -449,11 +456,15 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     tested = check(forest)
     groups = connected_components(tested.where("linked"))
 
-    # then every token whose nodes are still in different components
-    rest = stored(_tiles(shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))), "tiles")
-    more = check(stored(close(rest, forest=False).select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs"))
-    if more.where("linked").head(1):
-        groups = connected_components(tested.unionAll(more).where("linked"))
+    # then every token whose nodes are still in different components: first one pair to tie two of them, then all pairs
+    tiles = None
+    for forest in (True, False):
+        if tiles is None:
+            tiles = stored(_tiles(shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))), "tiles")
+        more = check(stored(close(tiles, forest).select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs"))
+        tested = tested.unionAll(more)
+        if more.where("linked").head(1):
+            groups, tiles = connected_components(tested.where("linked")), None
 
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
