@@ -28,9 +28,12 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, by a model of the labelled ones."""
+    """Drop documents that are more likely toxic than not, by a model of the labelled ones.
+
+    Without labels every document is as likely toxic as not, and all stay.
+    """
     scored = score_toxicity(docs, fit_toxicity(docs, load(spark, root, "labels")), "_toxicity")
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    return scored.where("_toxicity <= 0.5").select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +44,11 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies.
+
+    Rows that repeat that doc_id stay too, as do texts without words and rows
+    without a doc_id.
+    """
     groups = similar_groups(docs)
     return _without(docs, groups.where("doc_id != component_id"), "near-copies")
 

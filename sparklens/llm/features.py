@@ -73,6 +73,18 @@ def feature_sets(features: Features) -> Callable[[Column], Column]:
     return sets
 
 
+def stored_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The sets in a column that :func:`feature_sets` made, without copying them."""
+    out = []
+    for part in column.chunks:
+        part = part.cast(pa.large_binary())
+        _, at, data = part.buffers()
+        at = np.frombuffer(at, np.int64)[part.offset : part.offset + len(part) + 1] // 4
+        data = np.frombuffer(data, np.uint32, count=at[-1]) if data is not None else np.zeros(0, np.uint32)
+        out += [data[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+    return out
+
+
 def linear_score(weights: np.ndarray, bias: float, features: Features, squares: np.ndarray | None = None) -> Callable[[Column], Column]:
     """A column function: the logistic of ``bias`` plus the weights of a text's distinct buckets.
 

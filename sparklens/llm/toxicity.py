@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklens.llm.features import PAIR, SKIP, WORD, Features, feature_sets, labelled_sample, linear_score
+from sparklens.llm.features import PAIR, SKIP, WORD, Features, feature_sets, labelled_sample, linear_score, stored_sets
 from sparklens.llm.hashing import ALPHANUMERIC
 from sparklens.session import small_batches
 from sparklens.sources.tables import load
@@ -30,11 +30,11 @@ class ToxicityModel:
 def _ftrl(alpha: float, beta: float, l1: float, l2: float, epochs: int):
     """FTRL-proximal training over one group of (features, label) rows."""
 
-    def train(rows: pd.DataFrame) -> pd.DataFrame:
+    def train(rows: pa.Table) -> pa.Table:
         size = SIZE
         z, n = np.zeros(size + 1), np.zeros(size + 1)  # the last coordinate is the bias
         order = np.random.default_rng(7).permutation(len(rows))
-        examples = [(np.append(np.frombuffer(f, np.uint32), size), y) for f, y in zip(rows["features"], rows["label"], strict=True)]
+        examples, labels = stored_sets(rows.column("features")), rows.column("label").to_pylist()
 
         def weights(at: np.ndarray) -> np.ndarray:
             penalty = np.where(at == size, 0.0, l1)
@@ -44,15 +44,15 @@ def _ftrl(alpha: float, beta: float, l1: float, l2: float, epochs: int):
 
         for _ in range(epochs):
             for i in order:
-                at, y = examples[i]
+                at = np.append(examples[i], np.uint32(size))
                 w = weights(at)
-                g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - y
+                g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
                 rate = (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha
                 z[at] += g - rate * w
                 n[at] += g * g
         w = weights(np.arange(size + 1))
         at = np.flatnonzero(w)
-        return pd.DataFrame({"bucket": at, "weight": w[at]})
+        return pa.table({"bucket": at, "weight": w[at]})
 
     return train
 
@@ -67,7 +67,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000, alpha:
     """
     sample = labelled_sample(docs, labels, "toxic", most)
     rows = sample.select(feature_sets(FEATURES)(F.col("text")).alias("features"), "label")
-    found = rows.withColumn("task", F.lit(0)).groupBy("task").applyInPandas(_ftrl(alpha, beta, l1, l2, epochs), "bucket long, weight double").toPandas()
+    found = rows.withColumn("task", F.lit(0)).groupBy("task").applyInArrow(_ftrl(alpha, beta, l1, l2, epochs), "bucket long, weight double").toPandas()
     bias = found.loc[found["bucket"] == SIZE, "weight"].sum()
     found = found[found["bucket"] < SIZE]
     return ToxicityModel(found["bucket"].to_numpy(np.int64), found["weight"].to_numpy(np.float32), float(bias))
