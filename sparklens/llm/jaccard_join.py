@@ -34,6 +34,9 @@ TILE, BROADCAST = 2048, 2_000_000
 #: Pairs held before they are reduced, and 64-bit words of bitmaps compared at once.
 PAIRS, COMPARED = 200_000, 1 << 19
 
+#: Rows of several tiles that a task holds at once, if no tile is larger.
+TOGETHER = 8192
+
 #: Sets of one component that are brought together.
 BLOCK = 1024
 
@@ -224,16 +227,16 @@ def _root(parent: dict[int, int], x: int) -> int:
     return x
 
 
-def _reduced(found: list[np.ndarray], group: Callable | None) -> np.ndarray:
-    """Distinct (distance, a, b), closest first; with ``group``, which names nodes' groups, only those that tie new groups together."""
-    pairs = np.concatenate([np.zeros((0, 3), np.int64), *found])
+def _reduced(found: list[np.ndarray], forest: bool) -> np.ndarray:
+    """Distinct (distance, a, b, group of a, group of b), closest first; with ``forest``, only those that tie new groups together."""
+    pairs = np.concatenate([np.zeros((0, 5), np.int64), *found])
     pairs = pairs[np.lexsort((pairs[:, 2], pairs[:, 1], pairs[:, 0]))]
     pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(1))[: len(pairs)]]
-    if group is None:
+    if not forest:
         return pairs
     parent: dict[int, int] = {}
     chosen = np.zeros(len(pairs), bool)
-    for i, (a, b) in enumerate(zip(group(pairs[:, 1]).tolist(), group(pairs[:, 2]).tolist(), strict=True)):
+    for i, (a, b) in enumerate(zip(pairs[:, 3].tolist(), pairs[:, 4].tolist(), strict=True)):
         a, b = _root(parent, a), _root(parent, b)
         if a != b:
             parent[b] = a
@@ -268,7 +271,7 @@ class _Compared:
 
 
 def _close_pairs(percent: int, forest: bool) -> Callable:
-    """Pairs of nodes within a tile that may be linked.
+    """Pairs of nodes within a tile that may be linked; rows come sorted by tile.
 
     Bits in which two bitmaps differ are at most the tokens in which the sets
     differ, so a pair with too many can't be linked. Pairs of one group are
@@ -277,19 +280,13 @@ def _close_pairs(percent: int, forest: bool) -> Callable:
     enough.
     """
 
-    def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if len(batch)]
-        if not held:
-            return
-        rows = pa.Table.from_batches(held).combine_chunks()
+    def compare(rows: pa.Table, found: list[np.ndarray]) -> None:
         tile, node, size, component = (rows.column(i).to_numpy() for i in (0, 1, 2, 5))
         other = rows.column(4).to_numpy()
         order = np.lexsort((node, size, tile))
         tile, node, size, component, other = tile[order], node[order], size[order], component[order], other[order]
-        known, which = np.unique(node, return_index=True)
-        group = (lambda nodes: component[which[np.searchsorted(known, nodes)]]) if forest else None
         bits = _Compared(rows.column(3).take(pa.array(order)).to_pylist())
-        found, shift = [], 1
+        shift = 1
         at = np.flatnonzero(tile[1:] == tile[:-1])
         while len(at):
             near = at[(100 * size[at] >= percent * size[at + shift]) & (component[at] != component[at + shift])]
@@ -297,14 +294,32 @@ def _close_pairs(percent: int, forest: bool) -> Callable:
                 part = part[(other[part] & other[part + shift]) != 0]
                 apart = bits.apart(part, part + shift)
                 fits = apart * (100 + percent) <= (100 - percent) * (size[part] + size[part + shift])
-                part = part[fits]
-                found.append(np.column_stack([apart[fits], np.minimum(node[part], node[part + shift]), np.maximum(node[part], node[part + shift])]))
+                part, apart = part[fits], apart[fits]
+                turn = node[part] > node[part + shift]
+                a, b = np.where(turn, part + shift, part), np.where(turn, part, part + shift)
+                found.append(np.column_stack([apart, node[a], node[b], component[a], component[b]]))
                 if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
-                    found = [_reduced(found, group)]
+                    found[:] = [_reduced(found, forest)]
             shift += 1
             at = at[at + shift < len(tile)]
             at = at[tile[at] == tile[at + shift]]
-        pairs = _reduced(found, group)
+
+    def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = []
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) < TOGETHER:
+                continue
+            rows = pa.Table.from_batches(held)
+            tile = rows.column(0).to_numpy()
+            whole = int(np.searchsorted(tile, tile[-1]))  # the last tile may go on
+            if whole:
+                compare(rows.slice(0, whole), found)
+                held = rows.slice(whole).to_batches()
+        if held:
+            compare(pa.Table.from_batches(held), found)
+        pairs = _reduced(found, forest)
         yield pa.record_batch([pa.array(pairs[:, i]) for i in range(3)], ["apart", "a", "b"])
 
     return close
@@ -314,10 +329,10 @@ def _whole_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The closest pairs that tie together the nodes of a partition's pairs."""
     found: list[np.ndarray] = []
     for batch in batches:
-        found.append(np.column_stack([batch.column(i).to_numpy() for i in range(3)]))
+        found.append(np.column_stack([batch.column(i).to_numpy() for i in (0, 1, 2, 1, 2)]))
         if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
-            found = [_reduced(found, np.asarray)]
-    pairs = _reduced(found, np.asarray)
+            found = [_reduced(found, forest=True)]
+    pairs = _reduced(found, forest=True)
     yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 2])], ["a", "b"])
 
 
@@ -393,7 +408,8 @@ def _checked(docs: DataFrame, members: DataFrame, pairs: DataFrame, similar: Sim
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
     whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
-    whole = whole.where("node = set.node").groupBy("node").agg(F.first("set.tokens").alias("tokens"))  # ids can repeat
+    own = F.when(F.col("node") == F.col("set.node"), F.col("set.tokens"))  # ids can repeat; as a filter, this would compute the sets twice
+    whole = whole.groupBy("node").agg(F.first(own, ignorenulls=True).alias("tokens"))
     whole = stored(whole, "candidate-sets")
 
     # large components are split into blocks; a task gets the sets of two blocks and the pairs between them
@@ -441,7 +457,7 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     def close(tiles: DataFrame, forest: bool) -> DataFrame:
         """Pairs that may be linked, among the nodes of each tile."""
         rows = tiles.join(info, "node").select("tile", "node", "size", "bits", "other", "component")
-        return rows.repartition(parts, "tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
+        return rows.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
 
     def check(pairs: DataFrame) -> DataFrame:
         return _checked(docs, members, pairs, similar)
