@@ -5,7 +5,8 @@ the parallelism across series. Methods follow the published literature:
 the augmented Dickey-Fuller regression with MacKinnon's response-surface
 p-values and critical values, the KPSS level-stationarity test, ARMA
 estimation by Hannan-Rissanen regression refined by Gauss-Newton on the
-conditional sum of squares, and the Hyndman-Khandakar stepwise order search.
+conditional sum of squares, the exact likelihood from a Kalman filter, and
+the Hyndman-Khandakar stepwise order search.
 """
 
 from __future__ import annotations
@@ -140,9 +141,52 @@ def _residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> n
     return np.asarray(e)
 
 
+def exact_loglik(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> float | None:
+    """Gaussian log-likelihood of all of ``w``, with the variance that fits best.
+
+    A Kalman filter predicts each value from those before it, the first ones
+    from the stationary distribution; so every order is judged on the same
+    days. Returns None if the process is not stationary.
+    """
+    p, r = len(phi), max(len(phi), len(theta) + 1)
+    move = np.eye(r, k=1)
+    move[:p, 0] = phi
+    if p and np.abs(np.linalg.eigvals(move)).max() > 0.999:
+        return None
+    gain = np.zeros(r)
+    gain[0], gain[1:len(theta) + 1] = 1.0, theta
+    noise = np.outer(gain, gain)
+    spread, power = noise, move
+    for _ in range(30):  # the sum of move^k noise move'^k, whose length doubles each time
+        more = power @ spread @ power.T
+        spread, power = spread + more, power @ power
+        if np.abs(more).max() <= 1e-13 * np.abs(spread).max():
+            break
+    state, squares, logs, steady = np.zeros(r), 0.0, 0.0, False
+    for value in (w - c / (1 - phi.sum())).tolist():
+        if not steady:
+            var = spread[0, 0]
+            gain = move @ spread[:, 0] / var
+            after = move @ spread @ move.T + noise - var * np.outer(gain, gain)
+            steady, spread = np.abs(after - spread).max() < 1e-12, after
+        error = value - state[0]
+        squares += error * error / var
+        logs += math.log(var)
+        state = move @ state + gain * error
+    n = len(w)
+    return -0.5 * (n * math.log(2 * math.pi * squares / n) + logs + n) if squares > 0 else None
+
+
 def fit_arma(w: np.ndarray, p: int, q: int, const: bool, iters: int = 15) -> dict | None:
-    """ARMA(p, q) by Hannan-Rissanen, refined by Gauss-Newton on the CSS."""
+    """ARMA(p, q) by Hannan-Rissanen, refined by Gauss-Newton on the CSS.
+
+    The series is fitted in units of its standard deviation, so its own unit
+    doesn't matter. ``stationary`` tells whether ``aic`` comes from the exact
+    likelihood; otherwise it comes from the conditional one.
+    """
     n = len(w)
+    unit = float(np.std(w)) or 1.0
+    w = w / unit
     k = p + q + int(const)
     if n < max(p, q) + k + 10:
         return None
@@ -201,10 +245,11 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool, iters: int = 15) -> dic
     sigma2 = best / neff
     if not np.isfinite(sigma2) or sigma2 <= 0:
         return None
-    loglik = -0.5 * neff * (math.log(2 * math.pi * sigma2) + 1)
-    aic = -2 * loglik + 2 * (k + 1)
-    return {"c": float(c), "phi": phi.tolist(), "theta": theta.tolist(), "sigma2": float(sigma2),
-            "aic": float(aic), "resid": e, "neff": neff}
+    exact = exact_loglik(w, c, phi, theta)
+    loglik = -0.5 * neff * (math.log(2 * math.pi * sigma2) + 1) if exact is None else exact
+    aic = -2 * (loglik - (neff if exact is None else n) * math.log(unit)) + 2 * (k + 1)
+    return {"c": float(c * unit), "phi": phi.tolist(), "theta": theta.tolist(), "sigma2": float(sigma2 * unit ** 2),
+            "aic": float(aic), "resid": e * unit, "neff": neff, "stationary": exact is not None}
 
 
 def fit_arima(x: np.ndarray, order: tuple[int, int, int]) -> dict | None:
@@ -218,7 +263,10 @@ def fit_arima(x: np.ndarray, order: tuple[int, int, int]) -> dict | None:
 
 
 def auto_arima(x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5) -> dict | None:
-    """Hyndman-Khandakar stepwise search over (p, q) by AIC; d from KPSS."""
+    """Hyndman-Khandakar stepwise search over (p, q) by AIC; d from KPSS.
+
+    Fits that are not stationary don't compete, as they have no exact AIC.
+    """
     d = choose_d(x, max_d)
     seen = {}
 
@@ -226,8 +274,8 @@ def auto_arima(x: np.ndarray, max_p: int = 5, max_d: int = 2, max_q: int = 5) ->
         if (p, q) in seen:
             return seen[(p, q)]
         f = fit_arima(x, (p, d, q)) if 0 <= p <= max_p and 0 <= q <= max_q else None
-        seen[(p, q)] = f
-        return f
+        seen[(p, q)] = f if f is not None and f["stationary"] else None
+        return seen[(p, q)]
 
     best = None
     for p, q in ((2, 2), (0, 0), (1, 0), (0, 1)):

@@ -10,8 +10,10 @@ not exhaust its memory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,32 +125,46 @@ def frequency(df: DataFrame, cols: Sequence[str], missing: Column | None = None,
     return out
 
 
+_PAIR_SUMS = ("n", "bad", "x", "y", "xx", "yy", "xy")
+
+
+def _pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's counts, sums and products for every pair of its columns, as matrix products."""
+    total = 0.0
+    for batch in batches:
+        here = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+        x = np.column_stack([c.fill_null(0.0).to_numpy() for c in batch.columns])
+        bad = (~np.isfinite(x)).astype(float)
+        x = np.where(bad > 0, 0.0, x)
+        each, square = x.T @ here, (x * x).T @ here
+        total = total + np.stack([here.T @ here, bad.T @ here + here.T @ bad, each, each.T, square, square.T, x.T @ x])
+    if np.ndim(total):
+        a, b = np.triu_indices(total.shape[1])
+        yield pa.record_batch([pa.array(a), pa.array(b), *(pa.array(m[a, b]) for m in total)], ["a", "b", *_PAIR_SUMS])
+
+
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair with pairwise deletion.
 
-    One aggregate computes the co-moments of every pair in a single pass
-    (partial aggregation on every partition), so cost is one scan.
+    Every partition sends one row of sums for each pair, and these add up.
+    Values are taken from their column's minimum on, which keeps the sums
+    exact enough. A pair with fewer than two rows, a constant side or a value
+    that is not finite has no correlation.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.count(F.when(both, 1)).alias(f"n_{tag}"),
-                     F.corr(F.when(both, x), F.when(both, y)).alias(f"r_{tag}")]
-            pairs.append((a, b, tag))
-    row = df.agg(*aggs)
-    structs = []
-    for a, b, tag in pairs:
-        for ca, cb in {(a, b), (b, a)}:
-            structs.append(F.struct(F.lit(ca).alias("col_a"), F.lit(cb).alias("col_b"),
-                                    F.col(f"n_{tag}").alias("n"), F.col(f"r_{tag}").alias("r")))
-    out = row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
-    r = F.col("r")
-    return out.select("col_a", "col_b", "n",
-                      F.when((F.col("n") >= 2) & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"))
+    value = {c: F.col(f"`{c}`").cast("double") for c in cols}
+    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
+    low = df.agg(*[F.min(finite(x)).alias(f"m{i}") for i, x in enumerate(value.values())]).first()
+    moved = df.select(*[(x - F.lit(low[i] or 0.0)).alias(f"c{i}") for i, x in enumerate(value.values())])
+    sums = moved.mapInArrow(_pair_sums, "a long, b long, " + ", ".join(f"{name} double" for name in _PAIR_SUMS))
+    sums = sums.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in _PAIR_SUMS])
+    n = F.col("n")
+    spread = lambda one, square: F.when(n * F.col(square) - F.col(one) * F.col(one) > 1e-13 * n * F.col(square), n * F.col(square) - F.col(one) * F.col(one))
+    r = F.try_divide(n * F.col("xy") - F.col("x") * F.col("y"), F.sqrt(spread("x", "xx")) * F.sqrt(spread("y", "yy")))
+    r = F.when((n >= 2) & (F.col("bad") == 0) & r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    names = F.array(*[F.lit(c) for c in cols])
+    turns = F.array_distinct(F.array(F.struct(F.col("a").alias("i"), F.col("b").alias("j")), F.struct(F.col("b").alias("i"), F.col("a").alias("j"))))
+    out = sums.select(F.explode(turns).alias("t"), n.cast("long").alias("n"), r.alias("r"))
+    return out.select(F.get(names, F.col("t.i").cast("int")).alias("col_a"), F.get(names, F.col("t.j").cast("int")).alias("col_b"), "n", "r")
 
 
 def schema_profile(df: DataFrame) -> DataFrame:

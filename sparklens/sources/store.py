@@ -1,76 +1,127 @@
-"""A keyed table kept as numbered Parquet versions.
+"""A keyed table in Parquet that takes small merges and remembers its sources.
 
-Each merge writes a complete new version directory ``v=<n>`` and never
-touches the version being read. A version counts only once Spark's commit
-marker ``_SUCCESS`` is present, so a job that dies mid-write leaves the
-previous version current, and re-running merge ``n`` rewrites the same
-directory with the same content: merges are idempotent and restartable.
+Rows are dealt into parts by a hash of their key. A merge rewrites only the
+parts that hold its keys, each as a new folder, and then adds one entry to the
+store's log. The entry names the current folder of every part and the source
+that was merged. Readers see a merge only once its entry is there: a job that
+dies halfway leaves the table as it was, and a source that is already in the
+log is skipped, so a replay neither loses nor doubles rows.
 
-Rows carry an order column; a merge keeps, per key, the row with the
-greatest order, so a later version of a record replaces the whole row.
+Rows carry an order column; a merge keeps, per key, the row with the greatest
+order, so a later version of a record replaces the whole row.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparklens.operators.relational import latest_per_key
 
-ORDER_COL = "_order"
+ORDER_COL, PART_COL = "_order", "_part"
 
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    """The store at ``path``; ``parts`` counts only when the store is new.
+
+    Choose ``parts`` so that one of them fits into a task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], parts: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.parts = parts
+
+    def _at(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _entry(self, version: int) -> dict:
+        fs, path = self._at(f"log/{version:09d}.json")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
+    def _commit(self, version: int, entry: dict) -> None:
+        """Write the whole entry under another name first; renaming makes it count."""
+        fs, made = self._at(f"log/{uuid.uuid4().hex}.tmp")
+        stream = fs.create(made, False)
+        stream.write(bytearray(json.dumps(entry).encode()))
+        stream.close()
+        _, final = self._at(f"log/{version:09d}.json")
+        if fs.exists(final) or not fs.rename(made, final):
+            raise RuntimeError(f"{self.path}: another job has written version {version}")
 
     def versions(self) -> list[int]:
-        fs, p = self._fs()
-        if not fs.exists(p):
+        fs, path = self._at("log")
+        if not fs.exists(path):
             return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return sorted(int(name[:-5]) for name in names if name.endswith(".json"))
 
     def current(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        found = self.versions()
+        return found[-1] if found else None
+
+    def next(self) -> int:
+        """The number of the next merge; it grows with every merge, so it can order rows by arrival."""
+        return (self.current() or 0) + 1
+
+    def sources(self) -> set[str]:
+        """Names of all sources merged so far."""
+        found = self.current()
+        return set(self._entry(found)["sources"]) if found else set()
 
     def read(self, with_order: bool = False) -> DataFrame | None:
-        v = self.current()
-        if v is None:
-            return None
-        df = self.spark.read.parquet(f"{self.path}/v={v:09d}")
+        found = self.current()
+        return self._read(self._entry(found), None, with_order) if found else None
+
+    def _read(self, entry: dict, parts: list[int] | None, with_order: bool) -> DataFrame:
+        """The table, or some of its parts; files from before a column was added have nulls there."""
+        folders = [folder for part, folder in entry["folders"].items() if parts is None or int(part) in parts]
+        schema = StructType.fromJson(entry["schema"])
+        df = self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders]) if folders else self.spark.createDataFrame([], schema)
         return df if with_order else df.drop(ORDER_COL)
 
-    def merge(self, updates: DataFrame, order: Column | None, version: int | None = None) -> int:
-        """Merge ``updates`` (ordered by ``order``) and write version ``version``.
+    def merge(self, updates: DataFrame, order: Column | None, source: str | None = None) -> int:
+        """Merge ``updates``, ordered by ``order``, and return the store's version.
 
-        Without a version number the next free one is used. Merging a version
-        that already exists is a no-op, which makes replays safe. With
+        With a ``source`` that was merged before, nothing happens. With
         ``order=None`` the updates already carry the ``_order`` column.
         """
-        cur = self.current()
-        if version is None:
-            version = (cur or 0) + 1
-        if cur is not None and version <= cur:
-            return cur
-        new = updates if order is None else updates.withColumn(ORDER_COL, order)
-        old = self.read(with_order=True)
-        both = new if old is None else old.unionByName(new, allowMissingColumns=True)
-        cols = [c for c in both.columns if c not in self.key]
-        merged = latest_per_key(both, self.key, F.col(ORDER_COL), cols)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version:09d}")
+        found = self.current()
+        entry = self._entry(found) if found else {"parts": self.parts, "folders": {}, "sources": [], "schema": None}
+        if source is not None and source in entry["sources"]:
+            return found
+        version = (found or 0) + 1
+        part = F.pmod(F.xxhash64(*self.key), F.lit(entry["parts"])).cast("int")
+        new = (updates if order is None else updates.withColumn(ORDER_COL, order)).persist()
+        try:
+            touched = [row[0] for row in new.select(part).distinct().collect()]  # at most ``parts`` numbers
+            both = new
+            if entry["schema"]:
+                both = self._read(entry, touched, with_order=True).unionByName(new, allowMissingColumns=True)
+            if touched:
+                # one shuffle: rows of a part are together, and so are those of a key
+                dealt = both.withColumn(PART_COL, part).repartition(len(touched), PART_COL)
+                columns = [c for c in both.columns if c not in self.key]
+                merged = latest_per_key(dealt, [PART_COL, *self.key], F.col(ORDER_COL), columns)
+                folder = f"data/{version:09d}-{uuid.uuid4().hex}"
+                merged.write.partitionBy(PART_COL).parquet(f"{self.path}/{folder}")
+                entry["folders"] |= {str(p): f"{folder}/{PART_COL}={p}" for p in touched}
+                entry["schema"] = merged.drop(PART_COL).schema.jsonValue()
+            elif not entry["schema"]:
+                entry["schema"] = both.select(*self.key, *[c for c in both.columns if c not in self.key]).schema.jsonValue()
+        finally:
+            new.unpersist()
+        entry["sources"] += [] if source is None else [source]
+        self._commit(version, entry)
         return version

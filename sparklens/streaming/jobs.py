@@ -2,9 +2,10 @@
 
 Each job reads its input with ``readStream`` (one file per trigger), keeps
 its progress and operator state in a checkpoint folder, and writes every
-micro-batch into a :class:`~sparklens.sources.store.KeyedStore` as version
-``batch_id + 1``. A batch that is replayed after a failure rewrites the same
-version, so a restart neither loses nor doubles rows. With
+micro-batch into a :class:`~sparklens.sources.store.KeyedStore`, whose log
+names the stream and the batch. A batch that is replayed after a failure is
+merged once, and a stream that starts anew has a new name, so a restart
+neither loses nor doubles rows. With
 ``trigger(availableNow=True)`` a run processes everything present and stops;
 the final table is read back from the store.
 """
@@ -34,6 +35,12 @@ def _folders(spark: SparkSession, name: str, base: str | None) -> tuple[str, str
     return f"{base}/store", f"{base}/checkpoint"
 
 
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A micro-batch's name: the id that the stream keeps in its checkpoint, and the batch's number."""
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{stream}:{batch_id}"
+
+
 def comment_stream_upsert(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """The comment store kept current from comments read as a stream.
 
@@ -47,8 +54,8 @@ def comment_stream_upsert(spark: SparkSession, root: str, base: str | None = Non
     def merge(batch: DataFrame, batch_id: int) -> None:
         C.require_columns(batch, C.REQUIRED)
         rows = C.clean_comment_rows(batch)
-        order = C.version_order(F.col("updatedAt"), F.lit(batch_id), F.col("_file"), F.col("_row"))
-        store.merge(rows.withColumn("_order", order).drop("_file", "_row"), None, batch_id + 1)
+        order = C.version_order(F.col("updatedAt"), F.lit(store.next()), F.col("_file"), F.col("_row"))
+        store.merge(rows.withColumn("_order", order).drop("_file", "_row"), None, _batch_name(spark, ckpt, batch_id))
 
     q = (_stream(spark, root, "comments", C.SCHEMA).writeStream.option("checkpointLocation", ckpt)
          .foreachBatch(merge).trigger(availableNow=True).start())
@@ -78,7 +85,7 @@ def comment_stream_hourly_counts(spark: SparkSession, root: str, base: str | Non
         counts = src.dropDuplicates(["videoId", "hour_start", col]).groupBy("videoId", "hour_start").count()
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            store.merge(batch, F.lit(batch_id), batch_id + 1)
+            store.merge(batch, F.lit(store.next()), _batch_name(spark, f"{base}/{kind}-checkpoint", batch_id))
 
         q = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/{kind}-checkpoint")
              .foreachBatch(merge).trigger(availableNow=True).start())
@@ -101,12 +108,18 @@ _DAILY_SCHEMA = "date date, state string, cases_new bigint"
 
 
 def _weekly_state(key, pdfs, state):
-    """Per (state, week): the latest-arriving report of each day, summed."""
+    """Per (state, week): the latest-arriving report of each day, summed.
+
+    A week's new rows can come in several frames in any order, so each day's
+    latest file position is kept until all have been seen.
+    """
     days = json.loads(state.get[0]) if state.exists else {}
+    latest = {}
     for pdf in pdfs:
-        pdf = pdf.sort_values(["_file", "_row"], kind="stable")
-        for d, v in zip(pdf["date"], pdf["cases_new"]):
-            days[str(d)] = None if pd.isna(v) else int(v)
+        for d, v, file, row in zip(pdf["date"], pdf["cases_new"], pdf["_file"], pdf["_row"]):
+            if str(d) not in latest or (file, row) > latest[str(d)]:
+                latest[str(d)] = (file, row)
+                days[str(d)] = None if pd.isna(v) else int(v)
     state.update((json.dumps(days),))
     total = sum(v for v in days.values() if v is not None)
     yield pd.DataFrame({"state": [key[0]], "week_end": [key[1]], "total_weekly_cases": [total]})
@@ -134,7 +147,7 @@ def cases_stream_weekly_totals(spark: SparkSession, root: str, base: str | None
         GroupStateTimeout.NoTimeout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, F.lit(batch_id), batch_id + 1)
+        store.merge(batch, F.lit(store.next()), _batch_name(spark, ckpt, batch_id))
 
     q = (weekly.writeStream.outputMode("update").option("checkpointLocation", ckpt)
          .foreachBatch(merge).trigger(availableNow=True).start())

@@ -78,17 +78,45 @@ def test_embedding_store_unit_vectors(spark, small_root):
         assert v.shape == (64,) and (np.isclose(np.linalg.norm(v), 1.0) or np.linalg.norm(v) == 0)
 
 
-def test_store_upsert_is_idempotent(spark, tmp_path):
+def test_store_merges_each_source_once(spark, tmp_path):
     from sparklens.sources.store import KeyedStore
 
     store = KeyedStore(spark, str(tmp_path / "store"), ["k"])
-    a = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, o int")
-    b = spark.createDataFrame([(1, "c", 2), (3, "d", 2)], "k int, v string, o int")
-    store.merge(a, F.col("o"), 1)
-    store.merge(b, F.col("o"), 2)
-    store.merge(b, F.col("o"), 2)
-    got = sorted((r.k, r.v) for r in store.read().collect())
-    assert got == [(1, "c"), (2, "b"), (3, "d")]
+    assert store.read() is None and store.sources() == set()
+    a = spark.createDataFrame([(i, "a", 1) for i in range(40)], "k int, v string, o int")
+    b = spark.createDataFrame([(1, "c", 2), (1, "old", 0), (99, "d", 2)], "k int, v string, o int")
+    store.merge(a, F.col("o"), "first")
+    before = store._entry(1)["folders"]
+    assert store.merge(b, F.col("o"), "second") == store.merge(a.withColumn("v", F.lit("x")), F.lit(9), "second") == 2
+    got = {r.k: r.v for r in store.read().collect()}
+    assert got == {i: "a" for i in range(40)} | {1: "c", 99: "d"}
+    after = store._entry(2)["folders"]
+    assert sum(before.get(p) != f for p, f in after.items()) <= 2  # other parts stay as they are
+    wider = spark.createDataFrame([(2, "e", 3, "new")], "k int, v string, o int, w string")
+    store.merge(wider, F.col("o"))
+    assert {(r.k, r.w) for r in store.read().where("k in (1, 2)").collect()} == {(1, None), (2, "new")}
+    assert KeyedStore(spark, str(tmp_path / "store"), ["k"]).sources() == {"first", "second"}
+
+
+def test_files_are_loaded_once_and_later_ones_added(spark, tmp_path):
+    # made-up comments; the second file has fewer columns in another order
+    one, two, three = (str(tmp_path / f"{n}.csv") for n in ("one", "two", "three"))
+    day = "2023-04-01T10:00:00Z"
+    with open(one, "w") as f:
+        f.write(f'commentId,textOriginal,likeCount,updatedAt\nc1,"first, with a\nline break",3,{day}\nc1,again mended,4,{day}\nc2,,1,{day}\nc3,third words,x,\n')
+    with open(two, "w") as f:
+        f.write(f"updatedAt,textOriginal,commentId\n{day},newer text,c1\n2020-01-01T00:00:00Z,own text,c4\n")
+    with open(three, "w") as f:
+        f.write("commentId,likeCount\nc9,1\n")
+    store = str(tmp_path / "store")
+    assert C.ingest_files(spark, [one], store) == 1
+    assert C.ingest_files(spark, [two], store) == 2 and C.ingest_files(spark, [one, two], store) == 2
+    from sparklens.sources.store import KeyedStore
+
+    kept = KeyedStore(spark, store, ["commentId"]).read()
+    assert {r.commentId: (r.textOriginal, r.likeCount) for r in kept.collect()} == {"c1": ("newer text", None), "c3": ("third words", None), "c4": ("own text", None)}
+    with pytest.raises(ValueError, match="textOriginal"):
+        C.ingest_files(spark, [three], store)
 
 
 def test_mean_pool_and_json_round_trip(spark):

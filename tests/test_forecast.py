@@ -53,3 +53,25 @@ def test_case_forecast_runs(spark, root):
     fc = C.cases_arima_forecast(spark, root).toPandas()
     f = fc[fc.kind == "forecast"]
     assert (f.lower <= f.value).all() and (f.value <= f.upper).all()
+
+
+def test_exact_likelihood_equals_the_joint_density():
+    # covariances of an ARMA(1, 1) process from its long moving-average form
+    phi, theta, c, n = 0.7, 0.4, 0.5, 40
+    psi = np.r_[1.0, (phi + theta) * phi ** np.arange(400)]
+    cov = np.array([psi[k:] @ psi[:len(psi) - k] for k in range(n)])
+    cov = cov[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+    w = np.random.default_rng(2).normal(size=n)
+    y = w - c / (1 - phi)
+    s2 = y @ np.linalg.solve(cov, y) / n
+    want = -0.5 * (n * np.log(2 * np.pi * s2) + np.linalg.slogdet(cov)[1] + n)
+    assert A.exact_loglik(w, c, np.array([phi]), np.array([theta])) == pytest.approx(want, rel=1e-9)
+    assert A.exact_loglik(w, c, np.array([1.0]), np.zeros(0)) is None
+
+
+def test_order_does_not_depend_on_the_unit():
+    rng = np.random.default_rng(11)
+    for _ in range(3):
+        noise = rng.normal(size=250)
+        orders = {A.auto_arima(noise * unit)["order"] for unit in (0.01, 1.0, 1000.0)}
+        assert len(orders) == 1 and sum(orders.pop()) <= 3

@@ -1,5 +1,7 @@
+import numpy as np
 import pytest
 
+from sparklens.operators import profile
 from sparklens.plans import posts as P
 from tests.oracle import assert_matches
 
@@ -26,3 +28,13 @@ def test_matches_sql_on_odd_rows(spark, odd_root, job, sql):
 def test_histogram_counts_sum_to_rows(spark, root):
     h = P.post_like_histogram(spark, root).toPandas()
     assert len(h) == 20 and h["count"].sum() == P.load(spark, root, "posts").count()
+
+
+def test_correlations_of_odd_columns(spark):
+    made = [(1.0, 2.0, 5.0, None, 1.0), (2.0, 4.5, 5.0, 1.0, float("nan")), (3.0, None, 5.0, None, 3.0), (4.0, 7.0, 5.0, None, 1.0)]
+    out = profile.corr_matrix(spark.createDataFrame(made, "a double, b double, c double, d double, e double"), list("abcde"))
+    got = {(r.col_a, r.col_b): (r.n, r.r) for r in out.collect()}
+    assert len(got) == 25 and got["a", "b"] == got["b", "a"] and got["a", "b"][0] == 3
+    assert got["a", "b"][1] == pytest.approx(np.corrcoef([1, 2, 4], [2, 4.5, 7])[0, 1])
+    assert got["a", "c"] == (4, None) and got["a", "d"] == (1, None) and got["a", "e"] == (4, None)
+    assert profile.corr_matrix(spark.createDataFrame([], "a double"), ["a"]).count() == 0

@@ -119,3 +119,13 @@ def test_regression_and_tukey(spark, root):
     tk = E.hours_band_tukey(spark, root).collect()
     assert [(r["group_a"], r["group_b"]) for r in sorted(tk, key=lambda r: (r[0], r[1]))] == [
         ("Long", "Medium"), ("Long", "Short"), ("Medium", "Short")]
+
+
+def test_tests_without_a_spread_are_null(spark):
+    same = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 1.0), ("b", 1.0)], "g string, v double")
+    out = stats.two_sample_t(same, [], "g", "v", "a", "b").first()
+    assert out.f_folded is None and out.p_folded is None and out.t_pooled is None
+    one_row = spark.createDataFrame([("a", "x", 3), ("a", "y", 4)], "r string, c string, count long")
+    got = {r.statistic: r for r in stats.contingency_tests(one_row, "r", "c").collect()}
+    assert got["mantel_haenszel"].value is None and got["cramers_v"].value is None
+    assert got["chi_square"].df == 0 and got["chi_square"].value == pytest.approx(0)
