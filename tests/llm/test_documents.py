@@ -1,10 +1,12 @@
 """Text operators against brute force, on small invented rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -194,6 +196,53 @@ def test_every_window_similar_enough_is_found(spark):
     assert all(r.similarity == pytest.approx(41 / 51) for r in found)
 
 
+def test_passages_equal_an_exact_search(spark):
+    """Recall against all windows, compared one by one, on invented items with words changed, left out or added."""
+    pick = random.Random(11)
+    vocabulary = [f"w{k}" for k in range(300)]
+    items = {i: pick.choices(vocabulary, k=pick.randint(5, 90)) for i in range(40)}
+    items |= {i: [*items[0][:5], *pick.choices(vocabulary, k=30)] for i in range(40, 60)}
+    made = []
+    for i in range(600):
+        text = list(items[i % 60])
+        for _ in range(pick.randint(0, 3)):
+            at = pick.randrange(len(text))
+            text[at : at + pick.randint(0, 1)] = pick.choices(vocabulary, k=pick.randint(0, 1))
+            text = text or ["w0"]
+        made.append((i, " ".join([*pick.choices(vocabulary, k=pick.randint(0, 9)), *text, *pick.choices(vocabulary, k=pick.randint(0, 9))])))
+
+    runs = lambda w: [tuple(w[k : k + 5]) for k in range(len(w) - 4)]
+    sets = {i: set(runs(w)) for i, w in items.items()}
+    having = Counter(run for s in sets.values() for run in s)
+    weight = lambda s: sum(math.log1p(len(items) / having[run]) if run in having else math.log1p(len(items)) for run in s)
+    expected, most = {}, {}
+    for doc, text in made:
+        of_doc = runs(text.split(" "))
+        for item, s in sets.items():
+            if s.isdisjoint(of_doc):
+                continue
+            size = len(items[item]) - 4
+            windows = [set(of_doc[k : k + size]) for k in range(len(of_doc))]
+            alike = [weight(s & w) / weight(s | w) for w in windows]
+            most[doc, item] = max(alike)
+            whole = max(alike[: max(1, len(of_doc) - size + 1)])
+            if whole >= 0.8:
+                expected[doc, item] = whole
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in contaminated_passages(spark.createDataFrame(made, "doc_id long, text string"), bench).collect()}
+    missed = {pair: similarity for pair, similarity in expected.items() if pair not in found}
+    assert len(expected) > 200 and len(missed) <= 0.01 * len(expected), missed
+    assert all(0.8 - 1e-9 <= similarity <= most[pair] + 1e-9 for pair, similarity in found.items())
+
+
+def test_repeated_ids_and_short_items(spark):
+    item, other = (" ".join(f"{a}{k}" for k in range(20)) for a in "ab")
+    made = [(1, f"intro {item}"), (1, f"{other} outro"), (2, "Two words!"), (3, "only two words"), (None, item)]
+    bench = spark.createDataFrame([(7, item), (7, other), (8, "two words"), (9, other), (None, item), (10, "...")], "item_id long, text string")
+    found = contaminated_passages(spark.createDataFrame(made, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.n_words) for r in found} == {(1, 7, 20), (1, 9, 20), (2, 8, 2)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for out in (similar_groups(none), drop_repeated_passages(none), pack_documents(none), compare_edits(none), drop_boilerplate(none)):
