@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sparklens.functions import distributions as D
 from sparklens.operators import profile, timeseries as ts
 from sparklens.operators.relational import latest_per_key
+from sparklens.session import stored
 from sparklens.sources.tables import load, load_ordered, table_order
 
 CUT = "2022-01-01"
@@ -96,6 +97,20 @@ def top_states_pivot(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     return top.groupBy("week_end").pivot("state", names).agg(F.first("total_weekly_cases")).orderBy("week_end")
 
 
+def state_week_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly totals as a matrix: a row per week, with a place for every state.
+
+    ``states`` is the same sorted list on every row; a state without a total
+    for the week has null at its place in ``cases``. Totals without a state
+    take no part. Only the list of states, a single row, meets every week.
+    """
+    weekly = stored(state_weekly_cases(spark, root).where(F.col("state").isNotNull()), "weekly-cases")
+    states = weekly.agg(F.array_sort(F.collect_set("state")).alias("states"))
+    totals = F.map_from_entries(F.collect_list(F.struct("state", "total_weekly_cases")))
+    weeks = weekly.groupBy("week_end").agg(totals.alias("totals")).crossJoin(F.broadcast(states))
+    return weeks.select("week_end", "states", F.transform("states", lambda s: F.try_element_at("totals", s)).alias("cases"))
+
+
 def cases_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily cases per weekday (0 = Monday) for every state."""
     d = daily_values(spark, root).where(F.col("cases_new").isNotNull())
@@ -276,6 +291,14 @@ weekly AS (SELECT c.state, c.week_end, CAST(coalesce(sum(w.cases_new), 0) AS BIG
 
 STATE_WEEKLY_CASES_SQL = f"WITH {_WEEKLY_CTE} SELECT state, week_end, total_weekly_cases FROM weekly"
 
+STATE_WEEK_MATRIX_SQL = f"""
+WITH {_WEEKLY_CTE},
+s AS (SELECT DISTINCT state FROM weekly WHERE state IS NOT NULL),
+k AS (SELECT DISTINCT week_end FROM weekly WHERE state IS NOT NULL)
+SELECT k.week_end, list(s.state ORDER BY s.state) AS states, list(w.total_weekly_cases ORDER BY s.state) AS cases
+FROM k CROSS JOIN s LEFT JOIN weekly w ON w.state = s.state AND w.week_end = k.week_end GROUP BY k.week_end
+"""
+
 TOP_STATES_WEEKLY_SQL = f"""
 WITH {_WEEKLY_CTE},
 m AS (SELECT state, avg(total_weekly_cases) AS mean_weekly FROM weekly GROUP BY state),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklens.operators import clean, profile, relational, stats
+from sparklens.session import stored
 from sparklens.sources.tables import load, load_ordered
 
 # Declared widths of the posting text fields.
@@ -93,6 +94,21 @@ def complete_rows(merged: DataFrame) -> DataFrame:
     return merged.where(cond)
 
 
+def employment_clean_table(spark: SparkSession, root: str) -> DataFrame:
+    """The final table for the tests: aligned, complete and each row once.
+
+    It is written to the shared checkpoint folder and read back; a written row
+    with a missing value in a required column is an error.
+    """
+    hours = F.col("Hours_Worked_Per_Week")
+    rows = complete_rows(align_jobs_survey(spark, root)).drop("Row_Index")
+    table = stored(rows.withColumn("Productivity_Per_Hour", F.when(hours > 0, F.col("Productivity_Score") / hours)).distinct(),
+                   "employment-clean")
+    if complete_rows(table).count() != table.count():
+        raise ValueError("the written table has missing values")
+    return table
+
+
 def employment_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Statistics before and after dropping incomplete rows, and rows removed."""
     merged = align_jobs_survey(spark, root).cache()
@@ -312,6 +328,13 @@ SELECT Employment_Type, count(*) AS Count_Records, avg(Productivity_Score) AS Av
 FROM cleaned GROUP BY Employment_Type
 """
 
+EMPLOYMENT_CLEAN_TABLE_SQL = f"""
+WITH {_ALIGN_CTE}
+SELECT DISTINCT * EXCLUDE (Row_Index),
+       CASE WHEN Hours_Worked_Per_Week > 0 THEN Productivity_Score / Hours_Worked_Per_Week END AS Productivity_Per_Hour
+FROM cleaned
+"""
+
 EMPLOYMENT_CLEANING_AUDIT_SQL = f"""
 WITH {_ALIGN_CTE},
 staged AS (

@@ -16,6 +16,10 @@ YES_NO = ["Partner", "PhoneService", "DeviceProtection", "OnlineSecurity", "Onli
 # Encoding of the yes/no service answers; "no service" answers count as No.
 YES_NO_CODES = {"Yes": 1, "No": 0, "No internet service": 0, "No phone service": 0}
 CHURN_CODES = {"Yes": 1, "No": 0}
+PHONE_CODES = {"Yes": 1, "No": 0, "No phone service": 0}
+INTERNET_CODES = {"Yes": 1, "No": 0, "No internet service": 0}
+GENDER_CODES = {"Male": 1, "Female": 0}
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def telco_churn_crosstab(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +89,28 @@ def churn_features(spark: SparkSession, root: str) -> DataFrame:
     return out.dropna(subset=FEATURES + ["label"])
 
 
+def telco_churn_features(spark: SparkSession, root: str) -> DataFrame:
+    """All customer attributes as numbers, for churn models of any kind.
+
+    Answers become 1 or 0, and each internet service a column of its own. Any
+    other answer counts as missing, as do charges that are no decimal number.
+    Customers with a missing value are dropped.
+    """
+    df = load(spark, root, "telco_customers")
+    code = lambda c, codes: clean.recode(F.col(c), codes).cast("int").alias(c)
+    has = lambda level: F.coalesce(F.col("InternetService") == level, F.lit(False)).cast("int").alias(f"InternetService_{level.replace(' ', '_')}")
+    charges = F.when(F.col("TotalCharges").rlike(DECIMAL), F.trim("TotalCharges").try_cast("double"))
+    out = df.select(
+        "customerID", code("gender", GENDER_CODES), F.col("SeniorCitizen").cast("int"), code("Partner", CHURN_CODES),
+        code("Dependents", CHURN_CODES), F.col("tenure").cast("int"), code("PhoneService", CHURN_CODES),
+        code("MultipleLines", PHONE_CODES), has("DSL"), has("Fiber optic"), has("No"),
+        *[code(c, INTERNET_CODES) for c in ("OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport",
+                                            "StreamingTV", "StreamingMovies")],
+        code("PaperlessBilling", CHURN_CODES), F.col("MonthlyCharges").cast("double"), charges.alias("TotalCharges"),
+        code("Churn", CHURN_CODES))
+    return out.dropna()
+
+
 def telco_tree_rules(spark: SparkSession, root: str) -> DataFrame:
     """A depth-3 Gini churn tree fitted on all rows, as leaf rules with counts."""
     df = churn_features(spark, root).cache()
@@ -136,6 +162,24 @@ FROM c
 
 TELCO_CHURN_CROSSTAB_SQL = _crosstab_sql()
 
+def _features_sql() -> str:
+    code = lambda c, *no: f"CASE WHEN {c} = 'Yes' THEN 1 WHEN {c} IN ('No'{''.join(f', {n!r}' for n in no)}) THEN 0 END AS {c}"
+    net = ", ".join(code(c, "No internet service") for c in ("OnlineSecurity", "OnlineBackup", "DeviceProtection",
+                                                            "TechSupport", "StreamingTV", "StreamingMovies"))
+    has = ", ".join(f"CASE WHEN InternetService = '{v}' THEN 1 ELSE 0 END AS InternetService_{v.replace(' ', '_')}"
+                    for v in ("DSL", "Fiber optic", "No"))
+    return f"""
+WITH f AS (
+  SELECT customerID, CASE gender WHEN 'Male' THEN 1 WHEN 'Female' THEN 0 END AS gender, SeniorCitizen, {code("Partner")},
+         {code("Dependents")}, tenure, {code("PhoneService")}, {code("MultipleLines", "No phone service")}, {has}, {net},
+         {code("PaperlessBilling")}, MonthlyCharges, TRY_CAST(trim(TotalCharges) AS DOUBLE) AS TotalCharges, {code("Churn")}
+  FROM telco_customers)
+SELECT * FROM f WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(MonthlyCharges) AND NOT isnan(TotalCharges)
+"""
+
+
+TELCO_CHURN_FEATURES_SQL = _features_sql()
+
 TELCO_TEXT = ["gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService", "OnlineSecurity",
               "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies",
               "PaperlessBilling", "TotalCharges", "Churn"]

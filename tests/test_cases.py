@@ -16,6 +16,7 @@ ORACLES = [
     (C.cases_year_over_year, C.CASES_YEAR_OVER_YEAR_SQL),
     (C.cases_lag_pairs, C.CASES_LAG_PAIRS_SQL),
     (C.state_weekly_cases, C.STATE_WEEKLY_CASES_SQL),
+    (C.state_week_matrix, C.STATE_WEEK_MATRIX_SQL),
     (C.top_states_weekly, C.TOP_STATES_WEEKLY_SQL),
     (C.cases_weekday_profile, C.CASES_WEEKDAY_PROFILE_SQL),
     (C.cases_quality_counts, C.CASES_QUALITY_COUNTS_SQL),
@@ -34,7 +35,7 @@ def test_matches_sql(spark, root, job, sql):
     assert_matches(job(spark, root), sql, root)
 
 
-@pytest.mark.parametrize("job,sql", ORACLES[:6], ids=[j.__name__ for j, _ in ORACLES[:6]])
+@pytest.mark.parametrize("job,sql", ORACLES[:7], ids=[j.__name__ for j, _ in ORACLES[:7]])
 def test_matches_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_matches(job(spark, odd_root), sql, odd_root)
 

@@ -8,6 +8,7 @@ from tests.oracle import assert_matches
 ORACLES = [
     (E.job_postings_clean, E.JOB_POSTINGS_CLEAN_SQL),
     (E.job_productivity_alignment, E.JOB_PRODUCTIVITY_ALIGNMENT_SQL),
+    (E.employment_clean_table, E.EMPLOYMENT_CLEAN_TABLE_SQL),
     (E.employment_clean_summary, E.EMPLOYMENT_CLEAN_SUMMARY_SQL),
     (E.employment_cleaning_audit, E.EMPLOYMENT_CLEANING_AUDIT_SQL),
     (E.job_table_profile, E.JOB_TABLE_PROFILE_SQL),
@@ -23,7 +24,7 @@ def test_matches_sql(spark, root, job, sql):
     assert_matches(job(spark, root), sql, root)
 
 
-@pytest.mark.parametrize("job,sql", ORACLES[:4], ids=[j.__name__ for j, _ in ORACLES[:4]])
+@pytest.mark.parametrize("job,sql", ORACLES[:5], ids=[j.__name__ for j, _ in ORACLES[:5]])
 def test_matches_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_matches(job(spark, odd_root), sql, odd_root)
 

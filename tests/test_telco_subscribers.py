@@ -12,6 +12,7 @@ from tests.oracle import assert_matches
 
 ORACLES = [
     (T.telco_churn_crosstab, T.TELCO_CHURN_CROSSTAB_SQL),
+    (T.telco_churn_features, T.TELCO_CHURN_FEATURES_SQL),
     (T.telco_distinct_values, T.TELCO_DISTINCT_VALUES_SQL),
     (S.subscriber_impute, S.SUBSCRIBER_IMPUTE_SQL),
     (S.subscriber_one_hot, S.SUBSCRIBER_ONE_HOT_SQL),
@@ -24,7 +25,7 @@ def test_matches_sql(spark, root, job, sql):
     assert_matches(job(spark, root), sql, root)
 
 
-@pytest.mark.parametrize("job,sql", ORACLES[:3], ids=[j.__name__ for j, _ in ORACLES[:3]])
+@pytest.mark.parametrize("job,sql", ORACLES[:4], ids=[j.__name__ for j, _ in ORACLES[:4]])
 def test_matches_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_matches(job(spark, odd_root), sql, odd_root)
 
