@@ -33,6 +33,19 @@ def hex_shortest_paths(spark: SparkSession, root: str) -> DataFrame:
             .select(best.grid_id, "source", "target", "cost", "path"))
 
 
+def hex_route_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per maze: treasures that can be reached, and the costs of the cheapest and the dearest route to one.
+
+    With several entries, the nearest counts. A maze without a route has 0
+    treasures and no costs.
+    """
+    routes = hex_shortest_paths(spark, root).groupBy("grid_id", "target").agg(F.min("cost").alias("cost"))
+    per_maze = routes.groupBy("grid_id").agg(F.count("cost").alias("reachable_treasures"), F.min("cost").alias("cheapest_cost"),
+                                             F.max("cost").alias("dearest_cost"))
+    mazes = load(spark, root, "hex_cells").select("grid_id").distinct()
+    return mazes.join(per_maze, "grid_id", "left").na.fill(0, ["reachable_treasures"])
+
+
 _DENSE_CTE = """
 known AS (SELECT DISTINCT ON (grid_id, row, col) grid_id, row, col, kind FROM hex_cells),
 size AS (SELECT grid_id, max(row) + 1 AS R, max(col) + 1 AS C FROM known GROUP BY grid_id),

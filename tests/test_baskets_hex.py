@@ -99,3 +99,13 @@ def test_shortest_paths_laws(spark, root):
                     heapq.heappush(pq, (c + wt, v))
         for r in grp.itertuples():
             assert r.cost == pytest.approx(dist[r.target])
+
+
+def test_route_summary_of_small_mazes(spark, tmp_path):
+    # made-up mazes of one column: two treasures, a walled one, none at all
+    mazes = {1: ["treasure", "entry", "trap1", "treasure"], 2: ["entry", "obstacle", "treasure"], 3: ["entry", "empty"],
+             4: ["entry", "empty", "empty", "treasure", "entry"]}
+    cells = [(g, row, 0, kind) for g, kinds in mazes.items() for row, kind in enumerate(kinds)]
+    spark.createDataFrame(cells, "grid_id long, row int, col int, kind string").write.parquet(str(tmp_path / "hex_cells.parquet"))
+    found = {r.grid_id: tuple(r)[1:] for r in HX.hex_route_summary(spark, str(tmp_path)).collect()}
+    assert found == {1: (2, 1.0, 5.0), 2: (0, None, None), 3: (0, None, None), 4: (1, 1.0, 1.0)}

@@ -71,6 +71,18 @@ def test_kmeans_topics_laws(spark, small_root):
     assert len(topics) == n and topics.topic.between(0, 4).all()
 
 
+def test_topic_terms_add_up_to_all_weights(spark, small_root):
+    every = C.comment_topic_terms(spark, small_root, n_terms=10**6).toPandas()
+    total = every.weight.mul(every.topic_size).groupby(every.term).sum()
+    weights = C.comment_tfidf(spark, small_root).toPandas().groupby("term").weight.sum()
+    assert total.to_dict() == pytest.approx(weights.to_dict())
+    sizes = every.groupby("topic").topic_size.agg(["min", "max"])
+    assert (sizes["min"] == sizes["max"]).all() and sizes["min"].sum() <= C.current_comments(spark, small_root).count()
+    for _, rows in every.sort_values("rank").groupby("topic"):
+        assert rows["rank"].tolist() == list(range(1, len(rows) + 1))
+        assert rows.term.is_unique and rows.weight.is_monotonic_decreasing
+
+
 def test_embedding_store_unit_vectors(spark, small_root):
     emb = C.comment_embedding_store(spark, small_root).select("embedding").toPandas()
     for e in emb.embedding[:50]:
