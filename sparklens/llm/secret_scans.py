@@ -64,17 +64,24 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def fit_secret_filter(findings: DataFrame, most: int = 50_000, trees: int = 40, depth: int = 8) -> PipelineModel:
-    """Train on labelled candidates (FEATURES and ``secret``, 0 or 1), about ``most`` at most."""
+def fit_secret_filter(findings: DataFrame, most: int = 50_000, trees: int = 40, depth: int = 8) -> PipelineModel | None:
+    """Train on labelled candidates (FEATURES and ``secret``, 0 or 1), about ``most`` at most; None without any."""
     labelled = findings.where(F.col("secret").isNotNull()).withColumn("secret", F.col("secret").cast("double"))
-    share = min(1.0, most / max(1, labelled.count()))
+    known = labelled.count()
+    if not known:
+        return None
+    share = min(1.0, most / known)
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(1_000_000)) < share * 1_000_000)
     forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=trees, maxDepth=depth, seed=7)
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(chosen)
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """All candidates with ``probability`` and ``secret`` (from ``threshold`` on); strings are given as digests."""
-    probability: Column = vector_to_array("probability")[1]
-    scored = model.transform(secret_candidates(docs)).select("doc_id", "path", "place", "run", F.sha2("candidate", 256).alias("candidate_sha256"), F.col("length").cast("int").alias("length"), probability.alias("probability"))
+def find_secrets(docs: DataFrame, model: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
+    """All candidates with ``probability`` and ``secret`` (from ``threshold`` on); strings are given as digests.
+
+    Without a model nothing is filtered: every candidate has probability 1.
+    """
+    found = secret_candidates(docs)
+    probability: Column = F.lit(1.0) if model is None else vector_to_array("probability")[1]
+    scored = (found if model is None else model.transform(found)).select("doc_id", "path", "place", "run", F.sha2("candidate", 256).alias("candidate_sha256"), F.col("length").cast("int").alias("length"), probability.alias("probability"))
     return scored.withColumn("secret", F.col("probability") >= threshold)

@@ -18,7 +18,7 @@ from sparklens.llm.jaccard_join import Similarity, similar_groups
 from sparklens.llm.line_dedup import drop_boilerplate
 from sparklens.llm.packing import pack_documents, plan_packing
 from sparklens.llm.quality import document_quality
-from sparklens.llm.secret_scans import secret_candidates
+from sparklens.llm.secret_scans import find_secrets, fit_secret_filter, secret_candidates
 from sparklens.llm.substring_dedup import COVER, PERIOD, drop_repeated_passages
 from sparklens.llm.token_counts import token_count
 from sparklens.llm.tokenizer import default_vocabulary
@@ -243,6 +243,15 @@ def test_repeated_ids_and_short_items(spark):
     assert {(r.doc_id, r.item_id, r.n_words) for r in found} == {(1, 7, 20), (1, 9, 20), (2, 8, 2)}
 
 
+def test_secrets_without_labelled_findings(spark):
+    # the string is made up for the test
+    docs = spark.createDataFrame([(1, "api_key = abcd1234efgh5678ijkl", None), (2, None, "a")], "doc_id long, text string, path string")
+    model = fit_secret_filter(secret_candidates(docs).selectExpr("*", "cast(null as int) AS secret"))
+    assert model is None
+    assert [(r.doc_id, r.probability, r.secret) for r in find_secrets(docs, model).collect()] == [(1, 1.0, True)]
+    assert find_secrets(docs.limit(0), model).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for out in (similar_groups(none), drop_repeated_passages(none), pack_documents(none), compare_edits(none), drop_boilerplate(none)):
