@@ -26,13 +26,15 @@ ODD_COL_OFFSETS = [(1, -1), (1, 1)]
 def dense_cells(cells: DataFrame) -> DataFrame:
     """Every cell of every grid (R x C from the largest row and column).
 
-    Cells absent from the table are empty; repeated rows collapse.
+    Cells absent from the table are empty; repeated rows collapse. A small
+    file can hold millions of cells, so its size says nothing about whether
+    they fit into a broadcast: the join names its method.
     """
     known = cells.select("grid_id", "row", "col", "kind").dropDuplicates(["grid_id", "row", "col"])
     size = known.groupBy("grid_id").agg((F.max("row") + 1).alias("R"), (F.max("col") + 1).alias("C"))
     allc = (size.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("R") - 1)))
             .withColumn("col", F.explode(F.sequence(F.lit(0), F.col("C") - 1))))
-    out = allc.join(known, ["grid_id", "row", "col"], "left").withColumn("kind", F.coalesce("kind", F.lit("empty")))
+    out = allc.join(known.hint("merge"), ["grid_id", "row", "col"], "left").withColumn("kind", F.coalesce("kind", F.lit("empty")))
     return out.withColumn("node", (F.col("row") * F.col("C") + F.col("col")).cast("bigint"))
 
 
@@ -52,7 +54,7 @@ def hex_edges(cells: DataFrame) -> DataFrame:
     src = d.select("grid_id", "R", "C", "row", "col", F.col("node").alias("src"), F.explode(parity).alias("o"))
     src = src.select("grid_id", "src", (F.col("row") + F.col("o.dr")).alias("row"), (F.col("col") + F.col("o.dc")).alias("col"))
     dst = d.select("grid_id", "row", "col", F.col("node").alias("dst"), entry_cost(F.col("kind")).alias("weight"))
-    return src.join(dst, ["grid_id", "row", "col"]).select("grid_id", "src", "dst", "weight")
+    return src.join(dst.hint("merge"), ["grid_id", "row", "col"]).select("grid_id", "src", "dst", "weight")
 
 
 def cube_coords(df: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sparklens.operators import graph as G
 from sparklens.operators import baskets as B
 from sparklens.plans import baskets as PB
 from sparklens.plans import hexmaze as HX
@@ -109,3 +110,9 @@ def test_route_summary_of_small_mazes(spark, tmp_path):
     spark.createDataFrame(cells, "grid_id long, row int, col int, kind string").write.parquet(str(tmp_path / "hex_cells.parquet"))
     found = {r.grid_id: tuple(r)[1:] for r in HX.hex_route_summary(spark, str(tmp_path)).collect()}
     assert found == {1: (2, 1.0, 5.0), 2: (0, None, None), 3: (0, None, None), 4: (1, 1.0, 1.0)}
+
+
+def test_hex_edges_do_not_trust_file_sizes(spark, root):
+    # a compressed maze is far smaller than its cells, so its size must not choose a broadcast
+    plan = HX.hex_grid_edges(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
