@@ -23,14 +23,13 @@ def hex_nearest_treasure(spark: SparkSession, root: str) -> DataFrame:
 
 def hex_shortest_paths(spark: SparkSession, root: str) -> DataFrame:
     """Cheapest route from each entry to every reachable treasure, with its cells."""
-    cells = G.dense_cells(load(spark, root, "hex_cells")).cache()
-    edges = G.hex_edges(load(spark, root, "hex_cells"))
-    sources = cells.where(F.col("kind") == "entry").select("grid_id", F.col("node").alias("source"))
-    best = G.shortest_paths(edges, sources)
-    treasures = cells.where(F.col("kind") == "treasure").select("grid_id", F.col("node").alias("target"))
-    return (best.join(treasures, (best.grid_id == treasures.grid_id) & (best.node == treasures.target))
-            .where(F.col("cost") > 0)
-            .select(best.grid_id, "source", "target", "cost", "path"))
+    cells = G.dense_cells(load(spark, root, "hex_cells"))
+    edges = G.hex_edges(load(spark, root, "hex_cells"), areas=True)
+    area = G.area_of(F.col("row"), F.col("col"), F.col("C"))
+    sources = cells.where(F.col("kind") == "entry").select("grid_id", F.col("node").alias("source"), area.alias("area"))
+    treasures = cells.where(F.col("kind") == "treasure").select("grid_id", "node")
+    return (G.shortest_paths(edges, sources, treasures).where(F.col("cost") > 0)
+            .select("grid_id", "source", F.col("node").alias("target"), "cost", "path"))
 
 
 def hex_route_summary(spark: SparkSession, root: str) -> DataFrame:

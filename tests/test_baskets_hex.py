@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparklens.operators import graph as G
 from sparklens.operators import baskets as B
+from sparklens.operators import graph as G
 from sparklens.plans import baskets as PB
 from sparklens.plans import hexmaze as HX
 from tests.oracle import assert_matches
@@ -116,3 +117,24 @@ def test_hex_edges_do_not_trust_file_sizes(spark, root):
     # a compressed maze is far smaller than its cells, so its size must not choose a broadcast
     plan = HX.hex_grid_edges(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_long_route_takes_few_rounds(spark, tmp_path):
+    # a made-up corridor of 300 cells, which crosses four areas
+    cells = [(1, row, 0, "entry" if row == 0 else "treasure" if row == 299 else "empty") for row in range(300)]
+    spark.createDataFrame(cells, "grid_id long, row int, col int, kind string").write.parquet(str(tmp_path / "hex_cells.parquet"))
+    spark.sparkContext.setJobGroup("corridor", "corridor")
+    found = HX.hex_shortest_paths(spark, str(tmp_path)).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("corridor"))
+    spark.sparkContext.setJobGroup("", "")
+    assert [(r.cost, r.path) for r in found] == [(299.0, list(range(300)))]
+    assert jobs < 300
+
+
+def test_paths_of_a_plain_graph(spark):
+    # made-up nodes far apart, so that they lie in several areas; two routes of equal cost
+    edges = [(1, 0, 5000, 1.0), (1, 5000, 3, 1.0), (1, 0, 9000, 1.0), (1, 9000, 3, 1.0), (1, 0, 3, 4.0), (1, 3, 0, 1.0), (1, 7, 8, 1.0)]
+    found = G.shortest_paths(spark.createDataFrame(edges, "grid_id long, src long, dst long, weight double"),
+                             spark.createDataFrame([(1, 0)], "grid_id long, source long"))
+    assert {r.node: (r.cost, r.path) for r in found.collect()} == {
+        0: (0.0, [0]), 5000: (1.0, [0, 5000]), 9000: (1.0, [0, 9000]), 3: (2.0, [0, 5000, 3])}
