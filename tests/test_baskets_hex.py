@@ -138,3 +138,15 @@ def test_paths_of_a_plain_graph(spark):
                              spark.createDataFrame([(1, 0)], "grid_id long, source long"))
     assert {r.node: (r.cost, r.path) for r in found.collect()} == {
         0: (0.0, [0]), 5000: (1.0, [0, 5000]), 9000: (1.0, [0, 9000]), 3: (2.0, [0, 5000, 3])}
+
+
+def test_route_summary_takes_few_rounds(spark, tmp_path):
+    # a made-up corridor with a treasure at every 100th of its 301 cells
+    cells = [(1, 0, col, "entry" if col == 0 else "empty" if col % 100 else "treasure") for col in range(301)]
+    spark.createDataFrame(cells, "grid_id long, row int, col int, kind string").write.parquet(str(tmp_path / "hex_cells.parquet"))
+    spark.sparkContext.setJobGroup("summary", "summary")
+    found = HX.hex_route_summary(spark, str(tmp_path)).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("summary"))
+    spark.sparkContext.setJobGroup("", "")
+    assert [tuple(r) for r in found] == [(1, 3, 100.0, 300.0)]
+    assert jobs < 300
