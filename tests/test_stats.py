@@ -48,6 +48,14 @@ def test_fisher_matches_brute_force(spark, table):
     assert got["p_value"] == pytest.approx(p, rel=1e-6)
 
 
+def test_fisher_of_large_tables(spark):
+    # made-up margins like those of a large survey; no association, so p is far from 0
+    table = [[48590, 200, 13260, 16200, 310], [48600, 200, 13140, 16220, 300]]
+    cells = spark.createDataFrame([(f"r{i}", f"c{j}", x) for i, r in enumerate(table) for j, x in enumerate(r)], "a string, b string, count bigint")
+    chi = stats.contingency_tests(cells, "a", "b").where("statistic = 'chi_square'").first()
+    assert stats.fisher_exact(cells, "a", "b").first()["p_value"] == pytest.approx(chi["prob"], rel=0.01)
+
+
 def test_fisher_on_survey(spark, root):
     got = E.employment_wellbeing_fisher(spark, root).first()
     cells = E._status_cells(spark, root).collect()
