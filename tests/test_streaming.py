@@ -1,8 +1,10 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparklens.plans import cases, comments
+from sparklens.sources.store import KeyedStore
 from sparklens.streaming import jobs
 from tests.oracle import rows
 
@@ -32,3 +34,13 @@ def test_stream_weekly_totals_equal_batch(spark, root, odd_root):
     for r in (root, odd_root):
         got = jobs.cases_stream_weekly_totals(spark, r)
         assert same(got, cases.state_weekly_cases(spark, r))
+
+
+@pytest.mark.parametrize("job, table, store, key", [
+    (jobs.comment_stream_upsert, "comments", "store", ["commentId"]),
+    (jobs.comment_stream_hourly_counts, "comments", "comments", ["videoId", "hour_start"]),
+    (jobs.cases_stream_weekly_totals, "daily_cases", "store", ["state", "week_end"])])
+def test_small_files_share_a_merge(spark, small_root, tmp_path, job, table, store, key):
+    comments.load(spark, small_root, table).repartition(5).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert job(spark, str(tmp_path), str(tmp_path / "out")).count() > 0
+    assert len(KeyedStore(spark, str(tmp_path / "out" / store), key).versions()) == 1
