@@ -96,6 +96,25 @@ def test_knn_with_a_hot_location(spark):
         assert list(got[got.qid == ids[q]].sort_values("rank").nid) == want
 
 
+def test_knn_across_cells(spark):
+    # made-up points: many on a line, so that cells differ in size, and cells of fewer points than neighbours
+    rng = np.random.default_rng(5)
+    pts = np.concatenate([rng.integers(0, 30, (300, 3)) / 4, np.column_stack([np.arange(100.0), np.ones(100), np.ones(100)])])
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pts.tolist())], "id bigint, x double, y double, z double")
+    got = neighbors.knn(df, "id", ["x", "y", "z"], 7, target_per_cell=5).toPandas().sort_values(["qid", "rank"])
+    want = [np.lexsort((np.arange(len(pts)), ((pts - p) ** 2).sum(1)))[:7] for p in pts]
+    assert got.nid.tolist() == np.concatenate(want).tolist()
+
+
+def test_a_point_asks_few_cells():
+    rng = np.random.default_rng(6)
+    pts = rng.normal(size=(64_000, 4))
+    cells = neighbors.Cells.choose(pts, 6)
+    at, cell = cells.within(pts, np.full(len(pts), 0.01))
+    assert (np.bincount(cells.of(pts))[63:] == 1000).all()
+    assert len(at) < 2 * len(pts) and set(zip(range(len(pts)), cells.of(pts).tolist())) <= set(zip(at.tolist(), cell.tolist()))
+
+
 def test_knn_metrics_match_brute_force_sql(spark, root):
     assert_matches(H.housing_knn_classification_report(spark, root), H.HOUSING_KNN_CLASSIFICATION_REPORT_SQL, root)
     assert_matches(H.housing_knn_regression_metrics(spark, root), H.HOUSING_KNN_REGRESSION_METRICS_SQL, root)
