@@ -26,7 +26,7 @@ SHARED_OFFSETS = [(-1, 0), (1, 0), (0, -1), (0, 1)]
 EVEN_COL_OFFSETS = [(-1, -1), (-1, 1)]
 ODD_COL_OFFSETS = [(1, -1), (1, 1)]
 # Route searches work on one area of a graph at a time: squares of cells, or runs of node ids.
-AREA_SIDE = 64
+AREA_SIDE = 128
 AREA_NODES = AREA_SIDE * AREA_SIDE
 
 

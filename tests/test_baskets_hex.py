@@ -120,7 +120,7 @@ def test_hex_edges_do_not_trust_file_sizes(spark, root):
 
 
 def test_long_route_takes_few_rounds(spark, tmp_path):
-    # a made-up corridor of 300 cells, which crosses four areas
+    # a made-up corridor of 300 cells, which crosses several areas
     cells = [(1, row, 0, "entry" if row == 0 else "treasure" if row == 299 else "empty") for row in range(300)]
     spark.createDataFrame(cells, "grid_id long, row int, col int, kind string").write.parquet(str(tmp_path / "hex_cells.parquet"))
     spark.sparkContext.setJobGroup("corridor", "corridor")
@@ -150,3 +150,17 @@ def test_route_summary_takes_few_rounds(spark, tmp_path):
     spark.sparkContext.setJobGroup("", "")
     assert [tuple(r) for r in found] == [(1, 3, 100.0, 300.0)]
     assert jobs < 300
+
+
+def test_a_maze_of_usual_size_is_searched_at_once(spark, tmp_path):
+    # made-up corridors of 20 and of 120 cells
+    jobs = []
+    for length in (20, 120):
+        cells = [(1, row, 0, "entry" if row == 0 else "empty" if row < length - 1 else "treasure") for row in range(length)]
+        root = str(tmp_path / str(length))
+        spark.createDataFrame(cells, "grid_id long, row int, col int, kind string").write.parquet(f"{root}/hex_cells.parquet")
+        spark.sparkContext.setJobGroup(root, root)
+        assert [r.cost for r in HX.hex_shortest_paths(spark, root).collect()] == [length - 1.0]
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(root)))
+        spark.sparkContext.setJobGroup("", "")
+    assert jobs[0] == jobs[1]
