@@ -91,6 +91,12 @@ class KeyedStore:
         df = self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders]) if folders else self.spark.createDataFrame([], schema)
         return df if with_order else df.drop(ORDER_COL)
 
+    def _written(self, folder: str) -> dict[str, str]:
+        """The folder of every part that a merge wrote."""
+        fs, path = self._at(folder)
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return {name.split("=")[1]: f"{folder}/{name}" for name in names if name.startswith(f"{PART_COL}=")}
+
     def merge(self, updates: DataFrame, order: Column | None, source: str | None = None) -> int:
         """Merge ``updates``, ordered by ``order``, and return the store's version.
 
@@ -103,23 +109,25 @@ class KeyedStore:
             return found
         version = (found or 0) + 1
         part = F.pmod(F.xxhash64(*self.key), F.lit(entry["parts"])).cast("int")
-        new = (updates if order is None else updates.withColumn(ORDER_COL, order)).persist()
+        new = updates if order is None else updates.withColumn(ORDER_COL, order)
+        folder = f"data/{version:09d}-{uuid.uuid4().hex}"
+        if entry["schema"]:
+            new = new.persist()  # read for the parts that it touches, then merged
         try:
-            touched = [row[0] for row in new.select(part).distinct().collect()]  # at most ``parts`` numbers
-            both = new
+            both, count = new, entry["parts"]
             if entry["schema"]:
+                touched = [row[0] for row in new.select(part).distinct().collect()]  # at most ``parts`` numbers
                 both = self._read(entry, touched, with_order=True).unionByName(new, allowMissingColumns=True)
-            if touched:
-                # one shuffle: rows of a part are together, and so are those of a key
-                dealt = both.withColumn(PART_COL, part).repartition(len(touched), PART_COL)
-                columns = [c for c in both.columns if c not in self.key]
-                merged = latest_per_key(dealt, [PART_COL, *self.key], F.col(ORDER_COL), columns)
-                folder = f"data/{version:09d}-{uuid.uuid4().hex}"
-                merged.write.partitionBy(PART_COL).parquet(f"{self.path}/{folder}")
-                entry["folders"] |= {str(p): f"{folder}/{PART_COL}={p}" for p in touched}
+                count = max(1, len(touched))
+            # one shuffle: rows of a part are together, and so are those of a key
+            dealt = both.withColumn(PART_COL, part).repartition(count, PART_COL)
+            columns = [c for c in both.columns if c not in self.key]
+            merged = latest_per_key(dealt, [PART_COL, *self.key], F.col(ORDER_COL), columns)
+            merged.write.partitionBy(PART_COL).parquet(f"{self.path}/{folder}")
+            written = self._written(folder)
+            entry["folders"] |= written
+            if written or not entry["schema"]:
                 entry["schema"] = merged.drop(PART_COL).schema.jsonValue()
-            elif not entry["schema"]:
-                entry["schema"] = both.select(*self.key, *[c for c in both.columns if c not in self.key]).schema.jsonValue()
         finally:
             new.unpersist()
         entry["sources"] += [] if source is None else [source]

@@ -44,3 +44,11 @@ def test_small_files_share_a_merge(spark, small_root, tmp_path, job, table, stor
     comments.load(spark, small_root, table).repartition(5).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert job(spark, str(tmp_path), str(tmp_path / "out")).count() > 0
     assert len(KeyedStore(spark, str(tmp_path / "out" / store), key).versions()) == 1
+
+
+def test_first_merge_keeps_no_second_copy(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame([(i, "a") for i in range(5)], "k int, v string")
+    monkeypatch.setattr(type(df), "persist", lambda *_: pytest.fail("the rows were kept"))
+    store = KeyedStore(spark, str(tmp_path), ["k"])
+    store.merge(df, F.lit(1))
+    assert store.read().count() == 5
