@@ -40,3 +40,16 @@ def test_sentiment_stays_in_the_jvm(spark, root):
     docs = comments.load(spark, root, "comments").select("commentId", "textOriginal")
     plan = formatted(spark, X.sentiment_scores(docs, "commentId", "textOriginal"))
     assert "EvalPython" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_texts_are_cleaned_once(spark, root):
+    plan = comments.comment_ingest_upsert(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(lower(") == 1
+
+
+def test_embeddings_need_no_shuffle_of_their_own(spark, root):
+    assert shuffles(formatted(spark, comments.comment_embedding_store(spark, root))) == 1
+
+
+def test_tfidf_keeps_its_tokens(spark, root):
+    assert "InMemoryTableScan" in formatted(spark, comments.comment_tfidf(spark, root))
