@@ -404,7 +404,6 @@ def _tiles(placed: DataFrame) -> DataFrame:
 
 def _checked(docs: DataFrame, members: DataFrame, pairs: DataFrame, similar: Similarity) -> DataFrame:
     """Whether each pair (a, b) of nodes is linked, by their whole sets."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ends = stored(members.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "candidates")
     whole = docs.select("doc_id", "text").join(broadcast_up_to(ends, BROADCAST), "doc_id").select("node", _sets(similar)("text").alias("set"))
@@ -421,7 +420,7 @@ def _checked(docs: DataFrame, members: DataFrame, pairs: DataFrame, similar: Sim
     asked = pairs.join(places, F.col("a") == F.col("node")).select(cell(block("a"), block("b")), "a", "b")
     needed = asked.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
     each = needed.join(whole, "node").select("cell", "node", "tokens", F.lit(None).cast("long").alias("other"))
-    rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition(parts, "cell").select("node", "tokens", "other")
+    rows = each.unionAll(asked.select("cell", "a", F.lit(None).cast("binary"), "b")).repartition("cell").select("node", "tokens", "other")
     return stored(rows.mapInArrow(_tested(similar.percent), "a long, b long, linked boolean"), "tested-pairs")
 
 
@@ -452,12 +451,10 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     other = stored(shared_tokens(alive, "last", similar.percent).groupBy("node").agg(F.bit_or(bit).alias("other")), "candidates")
     info = described.select("node", "bits").join(broadcast_up_to(other, BROADCAST), "node").groupBy("node", "other").agg(F.max("bits").alias("bits"))
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def close(tiles: DataFrame, forest: bool) -> DataFrame:
         """Pairs that may be linked, among the nodes of each tile."""
         rows = tiles.join(info, "node").select("tile", "node", "size", "bits", "other", "component")
-        return rows.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
+        return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
 
     def check(pairs: DataFrame) -> DataFrame:
         return _checked(docs, members, pairs, similar)
@@ -468,7 +465,7 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     deals = forest.join(tied, F.col("a") == F.col("node"))
     count = deals.groupBy("component").agg(F.ceil(F.count("*") / (10 * PAIRS)).alias("deals"))
     deals = deals.join(count, "component").withColumn("deal", F.xxhash64("component", F.pmod(F.xxhash64("a"), "deals")))
-    forest = stored(deals.select("apart", "a", "b", "deal").repartition(parts, "deal").select("apart", "a", "b").mapInArrow(_whole_forest, "a long, b long"), "forest")
+    forest = stored(deals.select("apart", "a", "b", "deal").repartition("deal").select("apart", "a", "b").mapInArrow(_whole_forest, "a long, b long"), "forest")
     tested = check(forest)
     groups = connected_components(tested.where("linked"))
 

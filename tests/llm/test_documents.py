@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sparklens.llm import jaccard_join, substring_dedup
+from sparklens.llm import components, jaccard_join, substring_dedup
 from sparklens.llm.decontamination import contaminated_passages
 from sparklens.llm.fingerprints import compare_edits, fingerprint, read_fingerprint
 from sparklens.llm.jaccard_join import Similarity, similar_groups
@@ -263,3 +263,16 @@ def test_held_out_accuracy(spark, query, label):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = query(spark, root).where("held_out").join(load(spark, root, "labels"), "doc_id").select("predicted", label).toPandas()
     assert (found["predicted"] == found[label]).mean() > 0.97
+
+
+@pytest.mark.parametrize("at_once", [0, 1000])
+def test_components_by_rounds_and_at_once(spark, monkeypatch, at_once):
+    # a made-up chain, a ring and a link of a node to itself
+    links = [(i, i + 1) for i in range(40, 0, -1)] + [(100, 102), (102, 101), (101, 100), (7, 7)]
+    monkeypatch.setattr(components, "AT_ONCE", at_once)
+    spark.sparkContext.setJobGroup(f"links-{at_once}", "links")
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"links-{at_once}"))
+    spark.sparkContext.setJobGroup("", "")
+    assert {tuple(r) for r in found} == {(i, 1) for i in range(1, 42)} | {(i, 100) for i in (100, 101, 102)}
+    assert len(found) == 44 and (jobs < 10 or not at_once)
