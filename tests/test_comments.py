@@ -40,6 +40,15 @@ def test_clean_text_laws(spark):
     assert [r[0] for r in again] == out
 
 
+def test_has_words_tells_what_cleaning_leaves(spark):
+    # made-up texts of stop words, beginnings of stop words, accents and signs
+    made = ["", "the", "The AND it", "then thex", "don't", "it's", "é the", "théx", "a1b", "the_cat", "İ", "K", "!!", "i\nam", "123 and", None]
+    df = spark.createDataFrame([(t,) for t in made], "t string")
+    for stop in (C.ENGLISH_STOP_WORDS, ["don't", "a"], []):
+        rows = df.select("t", X.has_words(F.col("t"), stop).alias("has"), (X.clean_text(F.col("t"), stop) != "").alias("left")).collect()
+        assert [r for r in rows if r.has != r.left] == []
+
+
 def test_tfidf_unit_norm(spark, root):
     w = C.comment_tfidf(spark, root).groupBy("commentId").agg(F.sum(F.col("weight") ** 2).alias("s")).toPandas()
     assert np.allclose(w.s, 1.0)
@@ -83,6 +92,18 @@ def test_topic_terms_add_up_to_all_weights(spark, small_root):
         assert rows.term.is_unique and rows.weight.is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("job", [C.comment_topic_terms], ids=lambda j: j.__name__)
+def test_topics_build_the_store_once_and_cluster_a_stored_table(spark, small_root, monkeypatch, job):
+    from pyspark.ml.clustering import KMeans
+
+    built, cached = [], []
+    build, fit = C.current_comments, KMeans.fit
+    monkeypatch.setattr(C, "current_comments", lambda *a, **k: built.append(a) or build(*a, **k))
+    monkeypatch.setattr(KMeans, "fit", lambda self, df: cached.append(df.storageLevel.useMemory) or fit(self, df))
+    assert job(spark, small_root).count() > 0
+    assert len(built) == 1 and cached and not any(cached)
+
+
 def test_embedding_store_unit_vectors(spark, small_root):
     emb = C.comment_embedding_store(spark, small_root).select("embedding").toPandas()
     for e in emb.embedding[:50]:
