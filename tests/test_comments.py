@@ -93,7 +93,7 @@ def test_topic_terms_add_up_to_all_weights(spark, small_root):
 
 
 @pytest.mark.parametrize("job", [C.comment_topic_terms, C.comment_topic_trend, C.comment_topic_report, C.comment_embedding_topics], ids=lambda j: j.__name__)
-def test_topics_build_the_store_once_and_cluster_a_stored_table(spark, small_root, monkeypatch, job):
+def test_topics_build_the_store_once_and_cluster_an_uncached_selection(spark, small_root, monkeypatch, job):
     from pyspark.ml.clustering import KMeans
 
     built, cached = [], []
