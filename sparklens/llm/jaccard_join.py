@@ -3,8 +3,8 @@
 The join finds every pair of sets whose Jaccard similarity reaches a threshold,
 as far as it decides which documents belong together. Two such sets share a
 token among the first few of each, whatever order all tokens are put in. Here
-two orders are used. Both put frequent tokens last, so that passages which many
-documents share don't bring them together.
+frequent tokens come last, so that passages which many documents share don't
+bring them together.
 """
 
 from __future__ import annotations
@@ -40,7 +40,11 @@ TOGETHER = 8192
 #: Sets of one component that are brought together.
 BLOCK = 1024
 
-_LEAST_BITS = 256
+#: Bits of a set's bitmap: at least this many, and this many for each token in which a linked set of its size may differ.
+LEAST_BITS, BITS = 128, 8
+
+#: Nodes of a token, next in size, among which a node's partner is looked for.
+NEIGHBOURS = 16
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,18 @@ class Similarity:
         """Tokens of which one must be shared."""
         return size + (-self.percent * size) // 100 + 1
 
+    def apart(self, size: np.ndarray) -> np.ndarray:
+        """Tokens in which two linked sets of this size may differ."""
+        return (100 - self.percent) * 2 * size // (100 + self.percent)
+
+    def meet(self, size: np.ndarray, place: np.ndarray, other_size: np.ndarray, other_place: np.ndarray) -> np.ndarray:
+        """Whether linked sets of these sizes can have their first common token at these places.
+
+        All they share comes from there on, so enough tokens must follow in both.
+        """
+        least = -(-self.percent * (size + other_size) // (100 + self.percent))
+        return np.minimum(size - place, other_size - other_place) >= least
+
 
 @dataclass(frozen=True)
 class Order:
@@ -62,16 +78,14 @@ class Order:
     token: np.ndarray
     rank: np.ndarray
 
-    def first(self, row: np.ndarray, token: np.ndarray, most: np.ndarray, down: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def first(self, row: np.ndarray, token: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first ``most[row]`` tokens of each row; the input is sorted by row and token."""
         if len(self.token):
             at = np.minimum(np.searchsorted(self.token, token), len(self.token) - 1)
             rank = np.where(self.token[at] == token, self.rank[at], 0)
         else:
             rank = np.zeros(len(token), np.int64)
-        if down:
-            row, token, rank = row[::-1], token[::-1], rank[::-1]
-        order = np.argsort((-row if down else row) * 64 + rank, kind="stable")
+        order = np.argsort(row * 64 + rank, kind="stable")
         row, token = row[order], token[order]
         new = np.flatnonzero(np.append(True, row[1:] != row[:-1])[: len(row)])
         place = np.arange(len(row)) - np.repeat(new, np.diff(np.append(new, len(row))))
@@ -138,9 +152,13 @@ def _identity(size: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     return mix(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64)
 
 
-def _bitmaps(size: np.ndarray, row: np.ndarray, mixed: np.ndarray) -> list[bytes]:
-    """A bitmap for each set, of two bits or more for each token: those bits are set that an odd number of tokens falls on."""
-    bits = np.int64(1) << np.ceil(np.log2(np.maximum(2 * size, _LEAST_BITS))).astype(np.int64)
+def _bitmaps(apart: np.ndarray, row: np.ndarray, mixed: np.ndarray) -> list[bytes]:
+    """A bitmap for each set: those bits are set that an odd number of tokens falls on.
+
+    Bitmaps of unrelated sets differ in half their bits. So a set needs few bits
+    if linked sets are ``apart`` in few tokens, however many it has.
+    """
+    bits = np.int64(1) << np.ceil(np.log2(np.maximum(BITS * apart, LEAST_BITS))).astype(np.int64)
     ends = np.cumsum(bits)
     at = (ends - bits)[row] + (mixed & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
     odd = np.packbits((np.bincount(at, minlength=bits.sum()) & 1).astype(np.uint8), bitorder="little")
@@ -148,61 +166,73 @@ def _bitmaps(size: np.ndarray, row: np.ndarray, mixed: np.ndarray) -> list[bytes
 
 
 def _describe(similar: Similarity, order: Order) -> Callable:
-    """Size, identity, first tokens in both orders and a bitmap of each document's set."""
+    """Size, identity, first tokens and a bitmap of each document's set."""
 
-    @F.arrow_udf("struct<size: long, node: long, first: binary, last: binary, bits: binary>")
+    @F.arrow_udf("struct<size: long, node: long, first: binary, bits: binary>")
     def describe(text: pa.Array) -> pa.Array:
-        sizes, nodes, first, last, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [], []
+        sizes, nodes, first, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
         for part in slices(text):
             row, token = shingle_sets(part, similar.words)
             size = np.bincount(row, minlength=part.rows)
             mixed = mix(token)
             nodes.append(_identity(size, mixed))
             sizes.append(size)
-            bits += _bitmaps(size, row, mixed)
+            bits += _bitmaps(similar.apart(size), row, mixed)
             first += _cut(part.rows, *order.first(row, token, similar.prefix(size)))
-            row, token = order.first(row, token, similar.prefix(size), down=True)
-            last += _cut(part.rows, row[::-1], token[::-1])
-        columns = [pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(nodes), pa.int64()), *(pa.array(x, pa.binary()) for x in (first, last, bits))]
-        return pa.StructArray.from_arrays(columns, ["size", "node", "first", "last", "bits"])
+        columns = [pa.array(np.concatenate(sizes), pa.int64()), pa.array(np.concatenate(nodes), pa.int64()), *(pa.array(x, pa.binary()) for x in (first, bits))]
+        return pa.StructArray.from_arrays(columns, ["size", "node", "first", "bits"])
 
     return describe
 
 
-_TOKENS = pa.schema([("token", pa.int64()), ("node", pa.int64()), ("size", pa.int64())])
+_TOKENS = pa.schema([("token", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("place", pa.int64())])
 
 
 def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each (node, token), once for the copies in a batch."""
+    """A row for each (node, token) with the token's place, once for the copies in a batch."""
     for batch in batches:
         _, once = np.unique(batch.column(0).to_numpy(), return_index=True)
         batch = batch.take(pa.array(once))
         lists = batch.column(2).to_pylist()
-        count = [len(x) // 8 for x in lists]
+        count = np.array([len(x) // 8 for x in lists], np.int64)
         node, size = (np.repeat(batch.column(i).to_numpy(), count) for i in range(2))
-        yield pa.record_batch([pa.array(np.frombuffer(b"".join(lists), np.int64)), pa.array(node), pa.array(size)], schema=_TOKENS)
+        place = np.arange(len(node)) - np.repeat(np.cumsum(count) - count, count)
+        yield pa.record_batch([pa.array(np.frombuffer(b"".join(lists), np.int64)), pa.array(node), pa.array(size), pa.array(place)], schema=_TOKENS)
 
 
-def _shared(percent: int) -> Callable:
+def _with_partner(similar: Similarity, token: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Rows that may have a linked partner under their token; rows are sorted by token and size.
+
+    Rows with more than ``NEIGHBOURS`` others of like size stay in any case.
+    """
+    found = np.zeros(len(token), bool)
+    for shift in range(1, NEIGHBOURS + 2):
+        a = np.flatnonzero((token[shift:] == token[:-shift]) & (100 * size[:-shift] >= similar.percent * size[shift:]))
+        if shift <= NEIGHBOURS:
+            a = a[similar.meet(size[a], place[a], size[a + shift], place[a + shift])]
+        found[a] = found[a + shift] = True
+    return found
+
+
+def _shared(similar: Similarity) -> Callable:
     def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of a partition that has all rows of its tokens: those that nodes of like size share."""
-        token, node, size = (x.to_numpy() for x in pa.Table.from_batches(batches, _TOKENS).columns)
+        """Of a partition that has all rows of its tokens: those that may link nodes."""
+        token, node, size, place = (x.to_numpy() for x in pa.Table.from_batches(batches, _TOKENS).columns)
         order = np.lexsort((node, size, token))
-        token, node, size = token[order], node[order], size[order]
+        token, node, size, place = token[order], node[order], size[order], place[order]
         new = np.append(True, (token[1:] != token[:-1]) | (node[1:] != node[:-1]))[: len(token)]
-        token, node, size = token[new], node[new], size[new]
-        like = (token[1:] == token[:-1]) & (100 * size[:-1] >= percent * size[1:])
-        several = (np.append(like, False) | np.append(False, like))[: len(token)]
-        yield pa.record_batch([pa.array(x[several]) for x in (token, node, size)], schema=_TOKENS)
+        token, node, size, place = token[new], node[new], size[new], place[new]
+        found = _with_partner(similar, token, size, place)
+        yield pa.record_batch([pa.array(x[found]) for x in (token, node, size)], ["token", "node", "size"])
 
     return shared
 
 
-def shared_tokens(rows: DataFrame, first: str, percent: int) -> DataFrame:
-    """(token, node, size) of the tokens in column ``first`` that several nodes of like size have."""
+def shared_tokens(rows: DataFrame, similar: Similarity) -> DataFrame:
+    """(token, node, size) of the first tokens under which nodes may be linked with others."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = "token long, node long, size long"
-    return rows.select("node", "size", first).mapInArrow(_tokens, kinds).repartition(parts, "token").mapInArrow(_shared(percent), kinds)
+    tokens = rows.select("node", "size", "first").mapInArrow(_tokens, "token long, node long, size long, place long")
+    return tokens.repartition(parts, "token").mapInArrow(_shared(similar), "token long, node long, size long")
 
 
 def _sets(similar: Similarity) -> Callable:
@@ -227,13 +257,16 @@ def _root(parent: dict[int, int], x: int) -> int:
     return x
 
 
-def _reduced(found: list[np.ndarray], forest: bool) -> np.ndarray:
-    """Distinct (distance, a, b, group of a, group of b), closest first; with ``forest``, only those that tie new groups together."""
+def _reduced(found: list[np.ndarray], most: int | None = 0) -> tuple[np.ndarray, bool]:
+    """Distinct (distance, a, b, group of a, group of b), closest first, and whether these are all.
+
+    Of more than ``most`` pairs for each node, only those are kept that tie new groups together.
+    """
     pairs = np.concatenate([np.zeros((0, 5), np.int64), *found])
     pairs = pairs[np.lexsort((pairs[:, 2], pairs[:, 1], pairs[:, 0]))]
     pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(1))[: len(pairs)]]
-    if not forest:
-        return pairs
+    if most is None or len(pairs) <= most * len(np.unique(pairs[:, 1:3])):
+        return pairs, True
     parent: dict[int, int] = {}
     chosen = np.zeros(len(pairs), bool)
     for i, (a, b) in enumerate(zip(pairs[:, 3].tolist(), pairs[:, 4].tolist(), strict=True)):
@@ -241,7 +274,7 @@ def _reduced(found: list[np.ndarray], forest: bool) -> np.ndarray:
         if a != b:
             parent[b] = a
             chosen[i] = True
-    return pairs[chosen]
+    return pairs[chosen], bool(chosen.all())
 
 
 class _Compared:
@@ -270,28 +303,26 @@ class _Compared:
         return out
 
 
-def _close_pairs(percent: int, forest: bool) -> Callable:
+def _close_pairs(percent: int, most: int | None) -> Callable:
     """Pairs of nodes within a tile that may be linked; rows come sorted by tile.
 
     Bits in which two bitmaps differ are at most the tokens in which the sets
     differ, so a pair with too many can't be linked. Pairs of one group are
-    left out, as are pairs without a common token in the other order. With
-    ``forest``, the closest pairs that tie a partition's groups together are
-    enough.
+    left out. If a partition has more than ``most`` pairs for each node, the
+    closest that tie its groups together are enough, and ``whole`` is false.
     """
 
-    def compare(rows: pa.Table, found: list[np.ndarray]) -> None:
-        tile, node, size, component = (rows.column(i).to_numpy() for i in (0, 1, 2, 5))
-        other = rows.column(4).to_numpy()
+    def compare(rows: pa.Table, found: list[np.ndarray]) -> bool:
+        whole = True
+        tile, node, size, component = (rows.column(i).to_numpy() for i in (0, 1, 2, 4))
         order = np.lexsort((node, size, tile))
-        tile, node, size, component, other = tile[order], node[order], size[order], component[order], other[order]
+        tile, node, size, component = tile[order], node[order], size[order], component[order]
         bits = _Compared(rows.column(3).take(pa.array(order)).to_pylist())
         shift = 1
         at = np.flatnonzero(tile[1:] == tile[:-1])
         while len(at):
             near = at[(100 * size[at] >= percent * size[at + shift]) & (component[at] != component[at + shift])]
             for part in np.array_split(near, len(near) // 100_000 + 1):
-                part = part[(other[part] & other[part + shift]) != 0]
                 apart = bits.apart(part, part + shift)
                 fits = apart * (100 + percent) <= (100 - percent) * (size[part] + size[part + shift])
                 part, apart = part[fits], apart[fits]
@@ -299,28 +330,31 @@ def _close_pairs(percent: int, forest: bool) -> Callable:
                 a, b = np.where(turn, part + shift, part), np.where(turn, part, part + shift)
                 found.append(np.column_stack([apart, node[a], node[b], component[a], component[b]]))
                 if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
-                    found[:] = [_reduced(found, forest)]
+                    pairs, kept = _reduced(found, most)
+                    found[:], whole = [pairs], whole and kept
             shift += 1
             at = at[at + shift < len(tile)]
             at = at[tile[at] == tile[at + shift]]
+        return whole
 
     def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
         held: list[pa.RecordBatch] = []
+        whole = True
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) < TOGETHER:
                 continue
             rows = pa.Table.from_batches(held)
             tile = rows.column(0).to_numpy()
-            whole = int(np.searchsorted(tile, tile[-1]))  # the last tile may go on
-            if whole:
-                compare(rows.slice(0, whole), found)
-                held = rows.slice(whole).to_batches()
+            ended = int(np.searchsorted(tile, tile[-1]))  # the last tile may go on
+            if ended:
+                whole &= compare(rows.slice(0, ended), found)
+                held = rows.slice(ended).to_batches()
         if held:
-            compare(pa.Table.from_batches(held), found)
-        pairs = _reduced(found, forest)
-        yield pa.record_batch([pa.array(pairs[:, i]) for i in range(3)], ["apart", "a", "b"])
+            whole &= compare(pa.Table.from_batches(held), found)
+        pairs, kept = _reduced(found, most)
+        yield pa.record_batch([*(pa.array(pairs[:, i]) for i in range(3)), pa.array(np.full(len(pairs), whole and kept))], ["apart", "a", "b", "whole"])
 
     return close
 
@@ -331,8 +365,8 @@ def _whole_forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         found.append(np.column_stack([batch.column(i).to_numpy() for i in (0, 1, 2, 1, 2)]))
         if len(found) > 1 and sum(map(len, found)) > PAIRS + 2 * len(found[0]):
-            found = [_reduced(found, forest=True)]
-    pairs = _reduced(found, forest=True)
+            found = [_reduced(found)[0]]
+    pairs, _ = _reduced(found)
     yield pa.record_batch([pa.array(pairs[:, 1]), pa.array(pairs[:, 2])], ["a", "b"])
 
 
@@ -433,8 +467,9 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     the same component.
 
     Equal sets are one node from the start. The closest candidates are checked
-    exactly first, then the closest between components that these leave apart,
-    at last all candidates that are still in different components.
+    exactly first, then all between components that these leave apart. Where
+    those are many, the closest come first, at last all candidates that are
+    still in different components.
     So no link between components is missed, while the many pairs inside a
     large group need no check.
     """
@@ -443,24 +478,21 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     described = stored(described.select("doc_id", "set.*"), "shingle-sets")
     members = described.select("doc_id", "size", "node")
 
-    # nodes that share a token with a node of like size in the first order, then also in the second
-    shared = stored(shared_tokens(described.where("size > 0"), "first", similar.percent), "shared-tokens")
-    alive = stored(shared.select("node").distinct(), "candidates")
-    alive = described.join(broadcast_up_to(alive, BROADCAST), "node", "left_semi")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("token"), F.lit(64)).cast("int"))
-    other = stored(shared_tokens(alive, "last", similar.percent).groupBy("node").agg(F.bit_or(bit).alias("other")), "candidates")
-    info = described.select("node", "bits").join(broadcast_up_to(other, BROADCAST), "node").groupBy("node", "other").agg(F.max("bits").alias("bits"))
+    # nodes that may have a linked partner, by the tokens that come first in both
+    shared = stored(shared_tokens(described.where("size > 0"), similar), "shared-tokens")
+    alive = broadcast_up_to(stored(shared.select("node").distinct(), "candidates"), BROADCAST)
+    info = stored(described.select("node", "bits").join(alive, "node", "left_semi").groupBy("node").agg(F.max("bits").alias("bits")), "bitmaps")
 
-    def close(tiles: DataFrame, forest: bool) -> DataFrame:
+    def close(tiles: DataFrame, most: int | None) -> DataFrame:
         """Pairs that may be linked, among the nodes of each tile."""
-        rows = tiles.join(info, "node").select("tile", "node", "size", "bits", "other", "component")
-        return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_close_pairs(similar.percent, forest), "apart long, a long, b long").distinct()
+        rows = tiles.join(info, "node").select("tile", "node", "size", "bits", "component")
+        return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_close_pairs(similar.percent, most), "apart long, a long, b long, whole boolean").groupBy("apart", "a", "b").agg(F.min("whole").alias("whole"))
 
     def check(pairs: DataFrame) -> DataFrame:
         return _checked(docs, members, pairs, similar)
 
     # most of a group meets under its nodes' smallest or largest shared token, so their closest pairs come first
-    forest = stored(close(_first_tiles(shared), forest=True), "pairs")
+    forest = stored(close(_first_tiles(shared), most=0).drop("whole"), "pairs")
     tied = connected_components(forest)
     deals = forest.join(tied, F.col("a") == F.col("node"))
     count = deals.groupBy("component").agg(F.ceil(F.count("*") / (10 * PAIRS)).alias("deals"))
@@ -469,15 +501,18 @@ def similar_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataF
     tested = check(forest)
     groups = connected_components(tested.where("linked"))
 
-    # then every token whose nodes are still in different components: first one pair to tie two of them, then all pairs
+    # then every token whose nodes are still in different components: all pairs, but where they are many, first one to tie two components
     tiles = None
-    for forest in (True, False):
+    for most in (1, None):
         if tiles is None:
             tiles = stored(_tiles(shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))), "tiles")
-        more = check(stored(close(tiles, forest).select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs"))
+        pairs = stored(close(tiles, most), "pairs")
+        more = check(stored(pairs.select("a", "b").join(tested, ["a", "b"], "left_anti"), "pairs"))
         tested = tested.unionAll(more)
         if more.where("linked").head(1):
             groups, tiles = connected_components(tested.where("linked")), None
+        if not pairs.where("not whole").head(1):
+            break
 
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

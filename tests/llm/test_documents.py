@@ -118,6 +118,39 @@ def test_groups_larger_than_a_tile(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == _groups(rows, 5, 80)
 
 
+def test_few_candidates_are_compared_once(spark, docs, rows, monkeypatch):
+    """The tiles of what the first comparison leaves apart are sent once, as no pair is left out."""
+    asked, compare = [], jaccard_join._close_pairs
+    monkeypatch.setattr(jaccard_join, "_close_pairs", lambda percent, most: asked.append(most) or compare(percent, most))
+    assert {tuple(r) for r in similar_groups(docs, Similarity(3, 90)).collect()} == _groups(rows, 3, 90)
+    assert asked == [0, 1]
+
+
+def test_pairs_left_out_are_reported():
+    pairs = np.array([[1, a, b, a, b] for a in range(4) for b in range(a + 1, 4)])
+    for most, left, whole in ((0, 3, False), (1, 3, False), (2, 6, True), (None, 6, True)):
+        kept, all_kept = jaccard_join._reduced([pairs], most)
+        assert (len(kept), all_kept) == (left, whole)
+
+
+@pytest.mark.parametrize("neighbours", [0, 2, 50])
+def test_linked_sets_keep_their_first_common_token(monkeypatch, neighbours):
+    monkeypatch.setattr(jaccard_join, "NEIGHBOURS", neighbours)
+    pick, similar = random.Random(3), Similarity(3, 80)
+    sets = [sorted(pick.sample(range(40), pick.randint(25, 40))) for _ in range(60)]
+    rows = sorted((t, len(x), i, place) for i, x in enumerate(sets) for place, t in enumerate(x[: int(similar.prefix(np.array(len(x))))]))
+    token, size, node, place = np.array(rows).T
+    kept = set(zip(token[found := jaccard_join._with_partner(similar, token, size, place)].tolist(), node[found].tolist(), strict=True))
+    linked = [(min({*x} & {*y}), i, j) for i, x in enumerate(sets) for j, y in enumerate(sets) if i < j and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})]
+    assert linked and all((t, i) in kept and (t, j) in kept for t, i, j in linked)
+
+
+def test_a_shared_token_far_behind_links_nothing():
+    token, size = np.array([7, 7]), np.array([100, 100])
+    assert not jaccard_join._with_partner(Similarity(3, 90), token, size, np.array([9, 8])).any()
+    assert jaccard_join._with_partner(Similarity(3, 90), token, size, np.array([5, 5])).all()
+
+
 def test_token_counts_and_packing(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(default_vocabulary())
